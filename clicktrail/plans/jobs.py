@@ -412,3 +412,108 @@ def signup_model_comparison(spark, data_dir):
         [(r["model"], r["test_rows"], r["positive_rows"], r["roc_auc"], r["f1_signed_up"], r["accuracy"]) for r in rows],
         "model string, test_rows bigint, positive_rows bigint, roc_auc double, f1_signed_up double, accuracy double",
     )
+
+
+# ---------------------------------------------------------------- loading and requests
+
+
+def daily_export_ingest(spark, data_dir, start=None, end=None, table: str | None = None):
+    """Typed event table partitioned by shard date; reruns replace their shards."""
+    from clicktrail.plans.ingest import ingest_daily_export
+
+    base = work_path(spark, "event_table")
+    return ingest_daily_export(
+        spark, table_path(data_dir, "ga_events"), table or f"{base}/events", f"{base}/quarantine", start, end
+    )
+
+
+def user_profile_upsert(spark, data_dir, base: str | None = None, shards=None):
+    """One profile row per user, merged shard by shard into a user table."""
+    from clicktrail.plans.ingest import merge_shards
+
+    return merge_shards(spark, events(spark, data_dir), shards, base or work_path(spark, "user_profiles"))
+
+
+def report_request_validation(spark, data_dir, output: str | None = None):
+    """Parsed saved report parameters with validity and reason; bad ones quarantined."""
+    from clicktrail.plans.reports import validate_requests
+    from clicktrail.sources.ga_export import read_report_requests
+
+    checked = validate_requests(read_report_requests(spark, table_path(data_dir, "report_requests")))
+    base = output or work_path(spark, "report_requests")
+    files.write_parquet(checked, f"{base}/checked")
+    written = spark.read.parquet(f"{base}/checked")
+    files.write_parquet(written.where(~F.col("valid")), f"{base}/quarantine")
+    return written
+
+
+def dashboard_report_runs(spark, data_dir, output: str | None = None):
+    """Run every valid saved report request and write its result."""
+    from clicktrail.plans.reports import run_saved_reports
+
+    return run_saved_reports(spark, data_dir, output or work_path(spark, "report_runs"))
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def _stream_dirs(spark, name: str) -> tuple[str, str]:
+    base = work_path(spark, name)
+    return f"{base}/output", f"{base}/checkpoint"
+
+
+def streaming_search_clicks(spark, data_dir, max_files_per_trigger=None):
+    """Cleaned, de-duplicated search clicks kept current from the intraday stream."""
+    from clicktrail.streaming.intraday import stream_search_clicks
+
+    out, ck = _stream_dirs(spark, "stream_search_clicks")
+    stream_search_clicks(spark, table_path(data_dir, "ga_events_intraday"), out, ck, max_files_per_trigger=max_files_per_trigger)
+    return spark.read.parquet(out)
+
+
+def streaming_page_category_views(spark, data_dir, max_files_per_trigger=None):
+    """Running page views and users per shard and page category from the intraday stream."""
+    from clicktrail.streaming.intraday import stream_page_category_views
+
+    out, ck = _stream_dirs(spark, "stream_page_views")
+    stream_page_category_views(spark, table_path(data_dir, "ga_events_intraday"), out, ck, max_files_per_trigger=max_files_per_trigger)
+    return spark.read.parquet(out)
+
+
+def streaming_hourly_signups(spark, data_dir, max_files_per_trigger=None):
+    """Sign-ups and signing-up users per UTC hour from the intraday stream."""
+    from clicktrail.streaming.intraday import stream_hourly_signups
+
+    out, ck = _stream_dirs(spark, "stream_hourly_signups")
+    stream_hourly_signups(spark, table_path(data_dir, "ga_events_intraday"), out, ck, max_files_per_trigger=max_files_per_trigger)
+    return spark.read.parquet(out)
+
+
+def streaming_hourly_sessions(spark, data_dir, max_files_per_trigger=None):
+    """Events, users and sessions per UTC hour from the intraday stream."""
+    from clicktrail.streaming.intraday import stream_hourly_sessions
+
+    out, ck = _stream_dirs(spark, "stream_hourly_sessions")
+    stream_hourly_sessions(spark, table_path(data_dir, "ga_events_intraday"), out, ck, max_files_per_trigger=max_files_per_trigger)
+    return spark.read.parquet(out)
+
+
+def streaming_review_tag_counts(spark, data_dir, max_files_per_trigger=None):
+    """Review tag counts kept current as reviews stream in."""
+    from clicktrail.streaming.intraday import stream_review_tag_counts
+
+    out, ck = _stream_dirs(spark, "stream_review_tags")
+    stream_review_tag_counts(spark, table_path(data_dir, "conversation_reviews"), out, ck, max_files_per_trigger=max_files_per_trigger)
+    return spark.read.parquet(out)
+
+
+def intraday_stream_merge(spark, data_dir, max_files_per_trigger=None):
+    """Live event table: daily shards, plus streamed intraday rows of days not yet final."""
+    from clicktrail.streaming.intraday import land_daily_shards, publish_live_table, stream_intraday_rows
+
+    base = work_path(spark, "live_events")
+    land_daily_shards(spark, table_path(data_dir, "ga_events"), base)
+    stream_intraday_rows(
+        spark, table_path(data_dir, "ga_events_intraday"), base, f"{base}/checkpoint", max_files_per_trigger=max_files_per_trigger
+    )
+    return publish_live_table(spark, base, f"{base}/live")
