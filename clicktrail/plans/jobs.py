@@ -77,9 +77,9 @@ def user_journey_edges_per_user(spark, data_dir, start=None, end=None, signup_fi
     )
 
 
-def approx_journey_edges(spark, data_dir, rsd: float = 0.01, site=DEFAULT_SITE):
+def approx_journey_edges(spark, data_dir, lg_config_k: int = 14, site=DEFAULT_SITE):
     """Journey edges (dashboard defaults) with sketch-estimated session counts."""
-    return journeys.user_journey(events(spark, data_dir), site=site, approx_rsd=rsd)
+    return journeys.user_journey(events(spark, data_dir), site=site, approx_lg_k=lg_config_k)
 
 
 def session_step_sequences(spark, data_dir, start=None, end=None, site=DEFAULT_SITE):
@@ -137,9 +137,9 @@ def daily_active_users(spark, data_dir):
     return traffic.daily_active_users(events(spark, data_dir))
 
 
-def approx_daily_active_users(spark, data_dir, rsd: float = 0.004):
+def approx_daily_active_users(spark, data_dir, lg_config_k: int = 16):
     """Sketch-estimated users and exact events per UTC day."""
-    return traffic.approx_daily_active_users(events(spark, data_dir), rsd)
+    return traffic.approx_daily_active_users(events(spark, data_dir), lg_config_k)
 
 
 def daily_page_category_views(spark, data_dir, site=DEFAULT_SITE):
