@@ -15,6 +15,10 @@ Settings that matter for matching the intended models:
 - Trees: Gini, depth at most 30 (MLlib's limit), more bins than the default so
   that thresholds sit close to the exact split points.
 - Forest: 100 bootstrap trees, floor(sqrt(p)) candidate features per split.
+- Both tree learners cache each row's current node id between levels instead
+  of walking every tree from the root again (``cacheNodeIds``), which matters
+  for deep trees; that cache is checkpointed every ten levels to the session's
+  shared checkpoint folder, so a lost executor does not replay the whole fit.
 """
 
 from __future__ import annotations
@@ -31,6 +35,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clicktrail.operators.preprocess import ID, LABEL, split_rows, with_class_weights
+from clicktrail.session import shared_dir
 
 WEIGHT = "class_weight"
 SPLIT_SEED = {"logistic": 42, "tree": 43, "forest": 43}
@@ -64,6 +69,8 @@ def tree_estimator(seed: int = 43, max_depth: int = 30, max_bins: int = 256, min
         maxDepth=max_depth,
         maxBins=max_bins,
         minInstancesPerNode=min_instances,
+        cacheNodeIds=True,
+        checkpointInterval=10,
         seed=seed,
     )
 
@@ -88,6 +95,8 @@ def forest_estimator(
         featureSubsetStrategy=str(max(1, math.isqrt(n_features))),
         bootstrap=True,
         subsamplingRate=1.0,
+        cacheNodeIds=True,
+        checkpointInterval=10,
         seed=seed,
     )
 
@@ -110,6 +119,7 @@ def fit_signup_model(encoded: DataFrame, kind: str, seed: int | None = None, **p
     if kind not in SPLIT_SEED:
         raise ValueError(f"unknown model {kind!r}; expected one of {sorted(SPLIT_SEED)}")
     seed = SPLIT_SEED[kind] if seed is None else seed
+    shared_dir(encoded.sparkSession)
     feats = feature_columns(encoded)
     train, test = split_rows(encoded, seed)
     weighted = with_class_weights(train, LABEL, WEIGHT).withColumn(LABEL, F.col(LABEL).cast("double")).persist()
@@ -228,7 +238,12 @@ def report_values(counts: dict[str, int], auc: float | None) -> list[tuple[str,
 
 
 def classification_report(spark: SparkSession, scored: DataFrame) -> DataFrame:
-    rows = report_values(confusion_counts(scored), exact_roc_auc(scored))
+    """Report rows from the scored test rows; they are kept (memory, then disk)
+    across the metric passes so the model is applied once, and recomputed from
+    lineage if an executor holding them is lost."""
+    kept = scored.persist()
+    rows = report_values(confusion_counts(kept), exact_roc_auc(kept))
+    kept.unpersist()
     return spark.createDataFrame(rows, "metric string, class_label string, value double")
 
 
