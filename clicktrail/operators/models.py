@@ -323,35 +323,37 @@ def tree_nodes(spark: SparkSession, fitted: FittedModel, path: str, max_depth: i
     class weights, numbered in preorder.
 
     The model is saved to ``path`` and its node table read back; MLlib stores
-    nodes in preorder with child ids, so depth is found by walking down
-    ``max_depth`` levels, and preorder ids of the cut tree are ranks of the
-    stored ids among the kept nodes.
+    nodes in preorder with child ids. The levels of the cut tree are walked
+    over ``(id, left, right)`` rows of the kept nodes only: the cut tree has at
+    most ``2 ** (max_depth + 1) - 1`` nodes, so each level's ids are a bounded
+    list, and the node table is then scanned once for those ids. Preorder ids
+    of the cut tree are ranks of the stored ids among the kept nodes.
     """
     fitted.classifier.write().overwrite().save(path)
     nodes = spark.read.parquet(f"{path}/data")
-    level = nodes.where(F.col("id") == 0).select("id", F.lit(None).cast("int").alias("parent"), F.lit(0).alias("depth"))
-    levels = [level]
+    links = nodes.select("id", "leftChild", "rightChild")
+    kept: list[tuple[int, int | None, int]] = [(0, None, 0)]
+    frontier = [0]
     for d in range(1, max_depth + 1):
-        parents = levels[-1].join(nodes.select("id", "leftChild", "rightChild"), "id")
-        children = parents.select(
-            F.explode(F.array("leftChild", "rightChild")).alias("child"), F.col("id").alias("parent")
-        ).where(F.col("child") >= 0)
-        levels.append(children.select(F.col("child").alias("id"), "parent", F.lit(d).alias("depth")))
-    kept = levels[0]
-    for lv in levels[1:]:
-        kept = kept.unionByName(lv)
-    kept = kept.join(nodes, "id")
-    order = Window.orderBy("id")
-    renum = kept.select("id", (F.row_number().over(order) - 1).alias("node_id"))
+        if not frontier:
+            break
+        rows = links.where(F.col("id").isin(frontier)).collect()
+        children = [(int(c), int(r["id"])) for r in rows for c in (r["leftChild"], r["rightChild"]) if c >= 0]
+        kept += [(c, parent, d) for c, parent in children]
+        frontier = [c for c, _ in children]
+    order = {node: i for i, node in enumerate(sorted(n for n, _, _ in kept))}
+    shape = spark.createDataFrame(
+        [(n, order[n], None if p is None else order[p], d) for n, p, d in kept],
+        "id long, node_id int, parent_id int, depth int",
+    )
     names = F.array(*[F.lit(f) for f in fitted.features])
     is_leaf = F.col("leftChild") < 0
-    out = (
-        kept.join(renum, "id")
-        .join(renum.select(F.col("id").alias("parent"), F.col("node_id").alias("parent_id")), "parent", "left")
+    return (
+        nodes.join(shape, nodes["id"].cast("long") == shape["id"])
         .select(
-            F.col("node_id").cast("int").alias("node_id"),
-            F.col("parent_id").cast("int").alias("parent_id"),
-            F.col("depth").cast("int").alias("depth"),
+            F.col("node_id"),
+            F.col("parent_id"),
+            F.col("depth"),
             F.when(~is_leaf, F.get(names, F.col("split.featureIndex"))).alias("feature"),
             F.when(~is_leaf, F.get(F.col("split.leftCategoriesOrThreshold"), 0)).alias("threshold"),
             F.col("impurity").alias("gini"),
@@ -360,4 +362,3 @@ def tree_nodes(spark: SparkSession, fitted: FittedModel, path: str, max_depth: i
             F.get(F.col("impurityStats"), 1).alias("weight_1"),
         )
     )
-    return out
