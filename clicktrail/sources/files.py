@@ -31,3 +31,10 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
 def read_lines(spark: SparkSession, path: str, column: str = "tags") -> DataFrame:
     """One row per line of a text file, in a column named ``column``."""
     return spark.read.text(path).withColumnRenamed("value", column)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS, object store)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
