@@ -10,6 +10,8 @@ of each is a signature, and similar sets share one.
 - Parts with one element or none are equal by chance in many sets. There are
   ``SPARE`` more parts than needed, so two similar sets agree on more than that
   many; a set uses its near-empty parts only if it has more of them.
+- Most signatures occur once. A first pass only counts them, and a bitmap of the
+  repeated ones keeps most others from being stored and sent along with their sets.
 - The sets that share a signature meet in the task of the smallest of them, which
   all signatures with the same smallest set have in common. There they are compared
   exactly. Large meetings are dealt out as pairs of blocks.
@@ -32,6 +34,8 @@ from clicktrail.llm.tables import small_batches, texts_of, written
 SPARE = 3
 #: Shingles of the sets that one task compares.
 BLOCK_SHINGLES = 2_000_000
+#: Size of the bitmap that every task gets of repeated signatures: 8 MB.
+BITS = 2**26
 ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 
 
@@ -130,9 +134,16 @@ def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     kind = rows.schema["doc_id"].dataType.simpleString()
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            signed = [signatures(shingles(t, words), percent) for t in texts_of(batch)]
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(signed).view(np.int64))], ["signature"])
+
+    shared_bits = rows.sparkSession.sparkContext.broadcast(repeated_bits(rows.mapInArrow(sign, "signature long")))
+
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             sets = [shingles(t, words) for t in texts_of(batch)]
-            signed = [signatures(s, percent).view(np.int64) for s in sets]
+            signed = [perhaps_repeated(signatures(s, percent), shared_bits.value).view(np.int64) for s in sets]
             ends = np.cumsum([0, *map(len, signed)])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(map(len, sets), pa.int64()), pa.array(map(set_name, sets), pa.int64()),
@@ -140,10 +151,10 @@ def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
                 ["doc_id", "n_shingles", "name", "signatures"],
             )
 
-    sets = written(rows.mapInArrow(sign, f"doc_id {kind}, n_shingles long, name long, signatures array<long>"))
-    signed = sets.where("n_shingles > 0").select("name", F.explode("signatures").alias("signature"))
+    sets = written(rows.mapInArrow(name, f"doc_id {kind}, n_shingles long, name long, signatures array<long>"))
+    signed = sets.select("name", F.explode("signatures").alias("signature"))
     shared = signed.groupBy("signature").agg(F.min("name").alias("meeting"), F.max("name").alias("last")).where("meeting != last").drop("last")
-    members = written(signed.join(shared, "signature").select("meeting", "name").distinct())
+    members = written(signed.join(written(shared), "signature").select("meeting", "name").distinct())
     links = _compare(rows, sets, members, words, percent)
     roots = connected_components(links)
     named = sets.select("doc_id", "n_shingles", "name").join(roots, sets["name"] == roots["node"], "left")
@@ -153,6 +164,22 @@ def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     return named.join(least, "root", "left").select("doc_id", "n_shingles", own.alias("component_id"))
 
 
+def repeated_bits(signed: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size with a bit for every signature that occurs more than once."""
+    bit = F.col("signature").bitwiseAND(BITS - 1)
+    repeated = signed.groupBy("signature").count().where("count > 1").select(F.shiftright(bit, 6).alias("word"), bit.bitwiseAND(63).cast("int").alias("bit"))
+    table = repeated.groupBy("word").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits")).toArrow()
+    bits = np.zeros(BITS // 64, np.int64)
+    bits[table["word"].to_numpy()] = table["bits"].to_numpy()
+    return bits.view(np.uint64)
+
+
+def perhaps_repeated(signed: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    """Those signatures whose bit is set: all repeated ones, and few others while the bitmap isn't crowded."""
+    bit = signed & np.uint64(BITS - 1)
+    return signed[(bits[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1)).astype(bool)]
+
+
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", **settings) -> DataFrame:
     """One document of each group of near copies, the one with the smallest id, with all its columns.
 
