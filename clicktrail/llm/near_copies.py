@@ -7,9 +7,9 @@ of each is a signature, and similar sets share one.
 
 - The allowed difference depends on size, so signatures are made per band of
   sizes. A set near the upper end of its band signs for the next one too.
-- Parts with one element or none are equal by chance in many sets. There are
-  ``SPARE`` more parts than needed, so two similar sets agree on more than that
-  many; a set uses its near-empty parts only if it has more of them.
+- Many sets have some parts without any element, which says nothing. There are spare
+  parts, so two similar sets agree on more parts than are spare. A set signs for its
+  empty parts only if it has more of them than that.
 - Most signatures occur once. A first pass only counts them, and a bitmap of the
   repeated ones keeps most others from being stored and sent along with their sets.
 - The sets that share a signature meet in the task of the smallest of them, which
@@ -31,7 +31,6 @@ from xxhash import xxh64_intdigest
 from clicktrail.llm.components import connected_components
 from clicktrail.llm.tables import small_batches, texts_of, written
 
-SPARE = 3
 #: Shingles of the sets that one task compares.
 BLOCK_SHINGLES = 2_000_000
 #: Size of the bitmap that every task gets of repeated signatures: 8 MB.
@@ -85,7 +84,8 @@ def signatures(elements: np.ndarray, percent: int) -> np.ndarray:
         most = int((100 - percent) * 2 * (starts[b + 1] - 1) // (100 + percent))  # elements in one of two similar sets only
         # Few differences: groups of three parts, of which one may differ, and two make a signature.
         inner = 3 if 0 < most <= 8 else 1
-        groups = (most // 2 if inner == 3 else most) + 1 + (SPARE if most else 0)
+        spare = 3 + most * 3 // 20 if most else 0
+        groups = (most // 2 if inner == 3 else most) + 1 + spare
         part = ((elements >> np.uint64(32)) * np.uint64(groups * inner)) >> np.uint64(32)
         ends = np.searchsorted(part, np.arange(groups * inner + 1, dtype=np.uint64))
         sums, counts = np.diff(totals[ends]).reshape(groups, inner), np.diff(ends).reshape(groups, inner)
@@ -93,8 +93,8 @@ def signatures(elements: np.ndarray, percent: int) -> np.ndarray:
             sums, counts = sums.sum(axis=1, keepdims=True) - sums, counts.sum(axis=1, keepdims=True) - counts
         label = np.arange(groups * inner, dtype=np.uint64).reshape(groups, inner) + np.uint64(b << 40)
         signed = mixed(sums + mixed(label))
-        bare = counts <= 1
-        found.append(signed[~bare] if most and bare.any(axis=1).sum() <= SPARE else signed.ravel())
+        empty = counts == 0
+        found.append(signed[~empty] if empty.any(axis=1).sum() <= spare else signed.ravel())
     return np.concatenate(found)
 
 
