@@ -15,6 +15,9 @@ of each is a signature, and similar sets share one.
 - The sets that share a signature meet in the task of the smallest of them, which
   all signatures with the same smallest set have in common. There they are compared
   exactly. Large meetings are dealt out as pairs of blocks.
+- Before texts are fetched for that, sets without a plausible partner leave. Elements
+  are counted in ``CELLS`` cells, and two sets differ in at least as many elements as
+  their counts differ.
 - Equal sets count as one until the end. Sets are named by 64-bit hashes.
 """
 
@@ -33,6 +36,7 @@ from clicktrail.llm.tables import small_batches, texts_of, written
 
 #: Shingles of the sets that one task compares.
 BLOCK_SHINGLES = 2_000_000
+CELLS = 64
 #: Size of the bitmap that every task gets of repeated signatures: 8 MB.
 BITS = 2**26
 ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
@@ -146,12 +150,12 @@ def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
             signed = [perhaps_repeated(signatures(s, percent), shared_bits.value).view(np.int64) for s in sets]
             ends = np.cumsum([0, *map(len, signed)])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(map(len, sets), pa.int64()), pa.array(map(set_name, sets), pa.int64()),
+                [batch.column("doc_id"), pa.array(map(len, sets), pa.int64()), pa.array(map(set_name, sets), pa.int64()), pa.array(map(cell_counts, sets), pa.binary()),
                  pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(signed)))],
-                ["doc_id", "n_shingles", "name", "signatures"],
+                ["doc_id", "n_shingles", "name", "cells", "signatures"],
             )
 
-    sets = written(rows.mapInArrow(name, f"doc_id {kind}, n_shingles long, name long, signatures array<long>"))
+    sets = written(rows.mapInArrow(name, f"doc_id {kind}, n_shingles long, name long, cells binary, signatures array<long>"))
     signed = sets.select("name", F.explode("signatures").alias("signature"))
     shared = signed.groupBy("signature").agg(F.min("name").alias("meeting"), F.max("name").alias("last")).where("meeting != last").drop("last")
     members = written(signed.join(written(shared), "signature").select("meeting", "name").distinct())
@@ -186,7 +190,8 @@ def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", **settings) -> Dat
     Documents that are linked with nothing stay, and so do those without an id.
     """
     groups = near_copy_groups(docs, id_col=id_col, **settings)
-    return docs.join(groups.where("doc_id != component_id").select(F.col("doc_id").alias(id_col)), id_col, "left_anti").select(*docs.columns)
+    others = written(groups.where("doc_id != component_id").select(F.col("doc_id").alias(id_col)))  # stored, so that Spark knows its size
+    return docs.join(others, id_col, "left_anti").select(*docs.columns)
 
 
 def set_name(elements: np.ndarray) -> int:
@@ -194,16 +199,42 @@ def set_name(elements: np.ndarray) -> int:
     return int(np.uint64(xxh64_intdigest(elements.tobytes())).view(np.int64))
 
 
+def cell_counts(elements: np.ndarray) -> bytes:
+    """Number of elements in each cell of the domain, 255 at most."""
+    cells = (elements & np.uint64(CELLS - 1)).astype(np.int64)
+    return np.minimum(np.bincount(cells, minlength=CELLS), 255).astype(np.uint8).tobytes()
+
+
+def with_partner(sizes: np.ndarray, cells: np.ndarray, percent: int) -> np.ndarray:
+    """Whether another set is there that may be similar, by sizes and cell counts."""
+    found = np.zeros(len(sizes), bool)
+    for i in range(len(sizes)):
+        if not found[i]:
+            near = (100 + percent) * np.abs(cells - cells[i]).sum(axis=1) <= (100 - percent) * (sizes + sizes[i])
+            near[i] = False
+            found |= near
+            found[i] = near.any()
+    return found
+
+
 def _compare(rows: DataFrame, sets: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
     """Links (a, b) between names of sets that meet, enough to connect all similar ones."""
-    one = sets.join(members.select("name").distinct(), "name").groupBy("name").agg(F.min("doc_id").alias("of"), F.max("n_shingles").alias("n_shingles"))
-    members = members.join(one, "name")
+    each = F.min("doc_id").alias("of"), F.max("n_shingles").alias("n_shingles"), F.max("cells").alias("cells")
+    members = members.join(sets.join(members.select("name").distinct(), "name").groupBy("name").agg(*each), "name")
     blocks = members.groupBy("meeting").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
     block = F.pmod(F.xxhash64("name", F.lit(1)), F.col("blocks")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    tasks = members.join(blocks, "meeting").select("of", "name", "meeting", block.alias("block"), other.alias("other"))
-    task = F.struct("meeting", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-    tasks = tasks.groupBy("of", "name").agg(F.collect_set(task).alias("tasks"))
+    tasks = members.join(blocks, "meeting").select("of", "name", "n_shingles", "cells", "meeting", block.alias("block"), other.alias("other"))
+    tasks = tasks.withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other")).drop("block", "other")
+
+    def prune(table: pa.Table) -> pa.Table:
+        cells = np.frombuffer(b"".join(table["cells"].to_pylist()), np.uint8).reshape(-1, CELLS).astype(np.int16)
+        return table.select(kept).filter(pa.array(with_partner(table["n_shingles"].to_numpy(), cells, percent)))
+
+    kept = ["of", "name", "meeting", "low", "high"]
+    kind = rows.schema["doc_id"].dataType.simpleString()
+    tasks = tasks.groupBy("meeting", "low", "high").applyInArrow(prune, f"of {kind}, name long, meeting long, low int, high int")
+    tasks = written(tasks.groupBy("of", "name").agg(F.collect_list(F.struct("meeting", "low", "high")).alias("tasks")))
     texts = rows.join(tasks, rows["doc_id"] == tasks["of"]).select("name", "text", F.explode("tasks").alias("task"))
 
     def compare(table: pa.Table) -> pa.Table:
