@@ -26,9 +26,9 @@ from tests.sql_compare import rows_of_spark
 FOLDER = "odd"
 
 
-def _split_by(df, col, folder):
-    """Write one Parquet file per distinct value of ``col``, in value order."""
-    values = [r[0] for r in df.select(col).distinct().orderBy(col).collect()]
+def _split_by(df, col, folder, newest_first=False):
+    """Write one Parquet file per distinct value of ``col``, in value order or its reverse."""
+    values = sorted((r[0] for r in df.select(col).distinct().collect()), reverse=newest_first)
     for v in values:
         df.where(F.col(col) == F.lit(v)).coalesce(1).write.mode("append").parquet(folder)
     return values
@@ -153,3 +153,29 @@ def test_live_table_prefers_daily_shards(spark, data_root):
 def test_event_schema_is_shared():
     assert "shard_date" in EVENT_SCHEMA.fieldNames()
     assert "review_id" in REVIEW_SCHEMA.fieldNames()
+
+
+def test_late_shards_count_in_full(spark, data_root):
+    """The newest daily shard arrives first, the oldest 12 weeks later."""
+    rows = read_events(spark, table_path(os.path.join(data_root, FOLDER), "ga_events"))
+    days = [r[0] for r in rows.select("shard_date").distinct().orderBy("shard_date").collect()]
+    rows = rows.where(F.col("shard_date").isin(days[0], days[len(days) // 2], days[-1])).cache()
+    folder = os.path.join(tempfile.mkdtemp(prefix="late-files-"), "src")
+    _split_by(rows, "shard_date", folder, newest_first=True)
+
+    out, ck = _paths()
+    intraday.stream_hourly_sessions(spark, folder, out, ck, max_files_per_trigger=1)
+    hour, sid = utc_hour_start("event_timestamp").alias("hour_start"), event_param("ga_session_id", "int")
+    session = F.when(F.col("user_pseudo_id").isNotNull() & sid.isNotNull(), F.struct("user_pseudo_id", sid.alias("sid")))
+    want = rows.groupBy(hour).agg(F.count(F.lit(1)), F.count_distinct("user_pseudo_id"), F.count_distinct(session))
+    assert rows_of_spark(spark.read.parquet(out)) == rows_of_spark(want)
+
+    out, ck = _paths()
+    intraday.stream_search_clicks(spark, folder, out, ck, max_files_per_trigger=1)
+    assert rows_of_spark(spark.read.parquet(out)) == rows_of_spark(navigation.clean_search_clicks(rows).distinct())
+
+    out, ck = _paths()
+    intraday.stream_page_category_views(spark, folder, out, ck, max_files_per_trigger=1)
+    views = rows.where("event_name = 'page_view'").select("shard_date", page_category(event_param("page_location", "string")).alias("category"), "user_pseudo_id")
+    want = views.groupBy("shard_date", "category").agg(F.count(F.lit(1)), F.count_distinct("user_pseudo_id"))
+    assert rows_of_spark(spark.read.parquet(out)) == rows_of_spark(want)
