@@ -60,7 +60,7 @@ def ingest_daily_export(
     ev = scan_date_range(read_events(spark, source), start, end)
     good, bad = validate_export(ev)
     overwrite_shards(good, table)
-    bad.write.mode("append").parquet(quarantine)
+    overwrite_shards(bad, quarantine)
     loaded = spark.read.parquet(table)
     return scan_date_range(loaded, start, end).select(*EVENT_COLUMNS, "event_ts")
 
@@ -71,7 +71,8 @@ def shard_partials(ev: DataFrame, site: SiteConfig = DEFAULT_SITE) -> tuple[Data
     """Per (user, shard) aggregates and distinct (user, shard, session id) rows.
 
     Sessions are kept as distinct ids rather than counts because one session
-    can span two shards.
+    can span two shards. Rows without an id are kept as NULL, which counts as no
+    session but lets a shard that has lost its ids replace its earlier rows.
     """
     rows = with_user(ev)
     src = F.col("traffic_source.source")
@@ -86,7 +87,6 @@ def shard_partials(ev: DataFrame, site: SiteConfig = DEFAULT_SITE) -> tuple[Data
     )
     sessions = (
         rows.select(USER, "shard_date", event_param("ga_session_id", "int").alias("ga_session_id"))
-        .where(F.col("ga_session_id").isNotNull())
         .distinct()
     )
     return partial, sessions

@@ -178,3 +178,13 @@ def test_tree_node_table_is_consistent(spark, sf01):
         assert len(kids) == 2
         assert by_id[pid]["feature"] is not None
         assert sum(k["rows"] for k in kids) == by_id[pid]["rows"]
+
+
+def test_shard_merged_again_without_session_ids_loses_its_sessions(spark, data_root):
+    rows = read_events(spark, table_path(os.path.join(data_root, "sf0.001"), "ga_events"))
+    day = rows.agg(F.min("shard_date")).first()[0]
+    rows = rows.where(F.col("shard_date") == F.lit(day)).cache()
+    base = tempfile.mkdtemp(prefix="profiles-")
+    assert merge_shards(spark, rows, None, base).agg(F.sum("sessions")).first()[0] > 0
+    without = rows.withColumn("event_params", F.filter("event_params", lambda p: p["key"] != "ga_session_id"))
+    assert merge_shards(spark, without, None, base).agg(F.sum("sessions")).first()[0] == 0
