@@ -1,33 +1 @@
 """Column-level helpers: parameter lookups, URL rules, text and time."""
-
-from clicktrail.functions.params import event_param, has_repeated_key, param_entry, param_sum
-from clicktrail.functions.text import normalise_term, split_tags, strip_unicode
-from clicktrail.functions.times import event_ts, local_date, utc_date, utc_hour_start
-from clicktrail.functions.urls import (
-    channel_group,
-    click_source,
-    journey_page_category,
-    page_category,
-    previous_page_category,
-    strip_query,
-)
-
-__all__ = [
-    "channel_group",
-    "click_source",
-    "event_param",
-    "event_ts",
-    "has_repeated_key",
-    "journey_page_category",
-    "local_date",
-    "normalise_term",
-    "page_category",
-    "param_entry",
-    "param_sum",
-    "previous_page_category",
-    "split_tags",
-    "strip_query",
-    "strip_unicode",
-    "utc_date",
-    "utc_hour_start",
-]

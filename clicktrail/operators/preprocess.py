@@ -22,8 +22,6 @@ from clicktrail.operators.features import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 
 LABEL = "signed_up"
 ID = "user_pseudo_id"
-# One-hot encoding only makes sense for a bounded category set.
-MAX_CATEGORIES = 1000
 
 
 @dataclass(frozen=True)
@@ -42,13 +40,8 @@ class Encoding:
 
 
 def fit_one_hot(df: DataFrame, cols: Sequence[str]) -> dict[str, list[str]]:
-    """Sorted distinct non-NULL values of each column (one small aggregate)."""
-    row = df.agg(*[F.array_sort(F.collect_set(c)).alias(c) for c in cols]).first()
-    cats = {c: list(row[c]) for c in cols}
-    for c, values in cats.items():
-        if len(values) > MAX_CATEGORIES:
-            raise ValueError(f"{c} has {len(values)} categories; one-hot needs at most {MAX_CATEGORIES}")
-    return cats
+    """Sorted distinct non-NULL values of each column, aggregated before they reach the driver."""
+    return {c: sorted(r[0] for r in df.select(c).dropna().distinct().collect()) for c in cols}
 
 
 def fit_robust_scale(df: DataFrame, cols: Sequence[str], approx: bool = False) -> dict[str, tuple[float, float, float]]:

@@ -1,36 +1 @@
 """Readers and writers for the event export, reviews and side tables."""
-
-from clicktrail.sources.files import read_csv, read_lines, write_csv, write_parquet
-from clicktrail.sources.ga_export import (
-    ARTICLE_SCHEMA,
-    EVENT_COLUMNS,
-    EVENT_SCHEMA,
-    REPORT_REQUEST_SCHEMA,
-    REVIEW_SCHEMA,
-    read_articles,
-    read_events,
-    read_report_requests,
-    read_reviews,
-    scan_date_range,
-    scan_history,
-    table_path,
-)
-
-__all__ = [
-    "ARTICLE_SCHEMA",
-    "EVENT_COLUMNS",
-    "EVENT_SCHEMA",
-    "REPORT_REQUEST_SCHEMA",
-    "REVIEW_SCHEMA",
-    "read_articles",
-    "read_csv",
-    "read_events",
-    "read_lines",
-    "read_report_requests",
-    "read_reviews",
-    "scan_date_range",
-    "scan_history",
-    "table_path",
-    "write_csv",
-    "write_parquet",
-]
