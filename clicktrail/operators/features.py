@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from clicktrail.config import DEFAULT_SITE, FEATURE_END, FEATURE_START, SiteConfig
 from clicktrail.functions.params import event_param, param_sum
 from clicktrail.functions.urls import channel_group, page_category
-from clicktrail.operators.users import USER, event_order_key, first_signup_micros, known_users, with_user
+from clicktrail.operators.users import USER, attach, event_order_key, first_signup_micros, known_users, with_user
 from clicktrail.sources.ga_export import scan_date_range, scan_history
 
 FEATURE_COLUMNS = [
@@ -54,23 +54,31 @@ def signup_features(
     """
     scanned = with_user(scan_date_range(ev, start, end))
     firsts = first_signup_micros(scanned, site)
-    rows = scanned.join(firsts, USER, "left")
-    kept = F.col("first_signup_micros").isNull() | (F.col("event_timestamp") <= F.col("first_signup_micros"))
     loc = event_param("page_location", "string")
-    sid = event_param("ga_session_id", "int")
+    narrow = scanned.select(
+        USER,
+        "event_timestamp",
+        "event_name",
+        "traffic_source",
+        loc.alias("url"),
+        event_param("ga_session_id", "int").alias("session"),
+        param_sum("engagement_time_msec", "int").alias("engaged_msec"),
+    )
+    rows = attach(narrow, firsts, [USER])
+    kept = F.col("first_signup_micros").isNull() | (F.col("event_timestamp") <= F.col("first_signup_micros"))
     is_view = F.col("event_name") == "page_view"
     src = F.col("traffic_source.source")
     med = F.col("traffic_source.medium")
     per_user = rows.groupBy(USER).agg(
         F.max((F.col("event_name") == F.lit(site.signup_event)).cast("bigint")).alias("signed_up"),
-        F.count_distinct(F.when(kept, sid)).alias("total_sessions"),
-        (F.coalesce(F.sum(F.when(kept, param_sum("engagement_time_msec", "int"))), F.lit(0)) / F.lit(1000.0)).alias(
+        F.count_distinct(F.when(kept, F.col("session"))).alias("total_sessions"),
+        (F.coalesce(F.sum(F.when(kept, F.col("engaged_msec"))), F.lit(0)) / F.lit(1000.0)).alias(
             "total_engagement_sec"
         ),
         F.min(F.struct(event_order_key(site, src, med).alias("k"), src.alias("s"), med.alias("m"))).alias("touch"),
-        F.count_if(kept & is_view & F.coalesce(loc.contains("/explore/"), F.lit(False))).alias("explore_page_views"),
-        F.count_if(kept & is_view & F.coalesce(loc.contains("/shop/"), F.lit(False))).alias("shop_page_views"),
-        F.min(F.when(is_view, F.struct(F.col("event_timestamp"), loc.alias("url")))).alias("landing"),
+        F.count_if(kept & is_view & F.coalesce(F.col("url").contains("/explore/"), F.lit(False))).alias("explore_page_views"),
+        F.count_if(kept & is_view & F.coalesce(F.col("url").contains("/shop/"), F.lit(False))).alias("shop_page_views"),
+        F.min(F.when(is_view, F.struct("event_timestamp", "url"))).alias("landing"),
     )
     seen = known if known is not None else known_users(scan_history(ev, start))
     return per_user.join(seen, USER, "left_anti").select(

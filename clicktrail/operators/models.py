@@ -31,10 +31,11 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktrail.operators.preprocess import ID, LABEL, split_rows, with_class_weights
+from clicktrail.operators.ranks import exact_percentiles, running_totals
 from clicktrail.session import shared_dir
 
 WEIGHT = "class_weight"
@@ -119,9 +120,14 @@ def fit_signup_model(encoded: DataFrame, kind: str, seed: int | None = None, **p
     if kind not in SPLIT_SEED:
         raise ValueError(f"unknown model {kind!r}; expected one of {sorted(SPLIT_SEED)}")
     seed = SPLIT_SEED[kind] if seed is None else seed
-    shared_dir(encoded.sparkSession)
-    feats = feature_columns(encoded)
     train, test = split_rows(encoded, seed)
+    return FittedModel(kind, train_pipeline(train, kind, **params), feature_columns(encoded), train, test)
+
+
+def train_pipeline(train: DataFrame, kind: str, **params) -> PipelineModel:
+    """Fit one model on all of ``train`` with balanced class weights."""
+    shared_dir(train.sparkSession)
+    feats = feature_columns(train)
     weighted = with_class_weights(train, LABEL, WEIGHT).withColumn(LABEL, F.col(LABEL).cast("double")).persist()
     if kind == "logistic":
         est = logistic_estimator(weighted.count(), **params)
@@ -132,14 +138,18 @@ def fit_signup_model(encoded: DataFrame, kind: str, seed: int | None = None, **p
     assembler = VectorAssembler(inputCols=feats, outputCol="features", handleInvalid="error")
     model = Pipeline(stages=[assembler, est]).fit(weighted)
     weighted.unpersist()
-    return FittedModel(kind, model, feats, train, test)
+    return model
 
 
 def score(fitted: FittedModel, rows: DataFrame | None = None) -> DataFrame:
     """Per user: actual class, probability of class 1, and prediction (p > 0.5)."""
-    rows = fitted.test if rows is None else rows
+    return score_rows(fitted.pipeline, fitted.test if rows is None else rows)
+
+
+def score_rows(pipeline: PipelineModel, rows: DataFrame) -> DataFrame:
+    """``score`` for encoded rows and a pipeline of their own."""
     p1 = vector_to_array(F.col("probability"))[1]
-    return fitted.pipeline.transform(rows).select(
+    return pipeline.transform(rows).select(
         ID,
         F.col(LABEL).cast("bigint").alias(LABEL),
         F.when(p1 > 0.5, 1.0).otherwise(0.0).alias("prediction"),
@@ -171,44 +181,65 @@ def confusion_matrix(scored: DataFrame) -> DataFrame:
     )
 
 
+def _by_score(scored: DataFrame, label: str, score_col: str, by: Sequence[str]) -> DataFrame:
+    """Positive and negative rows per distinct score."""
+    return scored.groupBy(*by, score_col).agg(
+        F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg")
+    )
+
+
 def exact_roc_auc(scored: DataFrame, label: str = LABEL, score_col: str = "probability", buckets: int = 64) -> float | None:
     """Exact area under the ROC curve, ties counting half; None with one class.
 
     AUC = sum over positives of (negatives scored lower + half the negatives
-    scored equal) / (P * N). Rows are first aggregated per distinct score; the
-    distinct scores are range-bucketed by approximate quantiles, negatives below
-    each score are a running sum within its bucket plus the bucket's offset,
-    and the offsets come from a ``buckets``-row summary. No task ever holds all
-    scores.
+    scored equal) / (P * N).
     """
-    by_score = scored.groupBy(score_col).agg(
-        F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg")
-    )
-    tot = by_score.agg(F.sum("pos").alias("p"), F.sum("neg").alias("n")).first()
-    n_pos, n_neg = int(tot["p"] or 0), int(tot["n"] or 0)
-    if n_pos == 0 or n_neg == 0:
+    counts = _by_score(scored.withColumn("_all", F.lit(0)), label, score_col, ["_all"])
+    ranked = running_totals(counts, score_col, ["neg"], ["_all"], buckets)
+    row = ranked.agg(
+        F.sum("pos").alias("p"),
+        F.sum("neg").alias("n"),
+        F.sum(F.col("pos") * (F.col("neg_upto") - 0.5 * F.col("neg"))).alias("s"),
+    ).first()
+    if not row["p"] or not row["n"]:
         return None
-    probs = [i / buckets for i in range(1, buckets)]
-    cuts = by_score.agg(F.percentile_approx(score_col, probs, 10000).alias("q")).first()["q"] or []
-    cuts = sorted(set(float(c) for c in cuts))
-    bucket = F.lit(0)
-    for c in cuts:
-        bucket = bucket + (F.col(score_col) >= F.lit(c)).cast("int")
-    bucketed = by_score.withColumn("b", bucket)
-    below = Window.partitionBy("b").orderBy(score_col).rowsBetween(Window.unboundedPreceding, -1)
-    within = bucketed.withColumn("neg_below", F.coalesce(F.sum("neg").over(below), F.lit(0)))
-    offsets = bucketed.groupBy("b").agg(F.sum("neg").alias("bneg")).select(
-        "b",
-        F.coalesce(
-            F.sum("bneg").over(Window.orderBy("b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("off"),
+    return float(row["s"]) / (float(row["p"]) * float(row["n"]))
+
+
+def threshold_counts(scored: DataFrame, by: str = "model") -> DataFrame:
+    """Per model and distinct probability: signed-up (``pos_upto``) and other users
+    (``neg_upto``) scored at least that high, beside the model's totals ``p`` and ``n``."""
+    counts = _by_score(scored, LABEL, "probability", [by]).withColumn("_falling", -F.col("probability"))
+    totals = counts.groupBy(by).agg(F.sum("pos").alias("p"), F.sum("neg").alias("n"))
+    ranked = running_totals(counts, "_falling", ["pos", "neg"], [by])
+    return ranked.join(F.broadcast(totals), by).withColumnRenamed("probability", "threshold")
+
+
+def roc_curve(scored: DataFrame) -> DataFrame:
+    """ROC points of each model in ``scored``, one per distinct probability, after a
+    starting point (NULL threshold) at which nobody counts as positive. A rate
+    whose class has no user is NULL."""
+    points = threshold_counts(scored).select("model", "threshold", "neg_upto", "pos_upto", "n", "p")
+    start = points.select("model", F.lit(None).cast("double"), F.lit(0), F.lit(0), "n", "p").distinct()
+    return start.toDF(*points.columns).unionByName(points).select(
+        "model",
+        "threshold",
+        F.try_divide("neg_upto", "n").alias("false_positive_rate"),
+        F.try_divide("pos_upto", "p").alias("true_positive_rate"),
     )
-    num = (
-        within.join(F.broadcast(offsets), "b")
-        .agg(F.sum(F.col("pos") * (F.col("off") + F.col("neg_below")) + 0.5 * F.col("pos") * F.col("neg")).alias("s"))
-        .first()["s"]
+
+
+def precision_recall_curve(scored: DataFrame) -> DataFrame:
+    """Precision and recall of each model at every distinct probability; recall is 0 when nobody signed up."""
+    predicted = F.col("pos_upto") + F.col("neg_upto")
+    return threshold_counts(scored).select(
+        "model",
+        "threshold",
+        predicted.alias("predicted_positives"),
+        F.col("pos_upto").alias("true_positives"),
+        (F.col("pos_upto") / predicted).alias("precision"),
+        F.coalesce(F.try_divide("pos_upto", "p"), F.lit(0.0)).alias("recall"),
     )
-    return float(num) / (float(n_pos) * float(n_neg))
 
 
 def _div(a: float, b: float) -> float:
@@ -287,34 +318,37 @@ def _ranked(spark: SparkSession, rows: Sequence[tuple[str, float]], value: str)
     )
 
 
-def partial_dependence(fitted: FittedModel, feature: str = "total_engagement_sec", resolution: int = 100) -> DataFrame:
-    """Mean class-1 probability over the test rows with ``feature`` forced to
-    each grid value.
+def dependence_grid(rows: DataFrame, feature: str = "total_engagement_sec", resolution: int = 100) -> list[float]:
+    """``resolution`` even steps from the 5th to the 95th percentile of ``feature``
+    (linear interpolation), or its sorted distinct values when there are fewer."""
+    values = rows.select(F.col(feature).cast("double").alias("v")).dropna().distinct()
+    few = sorted(r["v"] for r in values.limit(resolution).collect())
+    if len(few) < resolution:
+        return few
+    lo, hi = exact_percentiles(rows, [feature], [0.05, 0.95])[feature]
+    step = (hi - lo) / (resolution - 1)
+    return sorted({lo + i * step for i in range(resolution - 1)} | {hi})
+
 
-    The grid has ``resolution`` even steps from the 5th to the 95th percentile
-    (linear interpolation), or the sorted distinct values when there are fewer.
-    Only the grid (at most ``resolution`` numbers) is built on the driver; each
-    test row is replicated once per grid value by exploding that literal array.
+def partial_dependence(fitted: FittedModel, grid: Sequence[float] | None = None, feature: str = "total_engagement_sec") -> DataFrame:
+    """Mean class-1 probability over the test rows with ``feature`` forced to each
+    grid value (by default the grid of the test rows themselves).
+
+    Users who are alike in all other features are scored once per grid value
+    and weighted by their number.
     """
-    test = fitted.test
-    stats = test.agg(
-        F.percentile(F.col(feature), [0.05, 0.95]).alias("q"), F.count_distinct(feature).alias("d")
-    ).first()
-    if stats["q"] is None:
-        return test.sparkSession.createDataFrame([], "grid_value double, mean_probability double")
-    if stats["d"] < resolution:
-        grid = [float(r[0]) for r in test.select(feature).distinct().orderBy(feature).collect()]
-    else:
-        lo, hi = float(stats["q"][0]), float(stats["q"][1])
-        step = (hi - lo) / (resolution - 1)
-        grid = [lo + i * step for i in range(resolution - 1)] + [hi]
-    values = F.array(*[F.lit(g) for g in grid])
-    replicated = test.withColumn("grid_value", F.explode(values)).withColumn(feature, F.col("grid_value"))
+    grid = dependence_grid(fitted.test, feature) if grid is None else grid
+    if not grid:
+        return fitted.test.sparkSession.createDataFrame([], "grid_value double, mean_probability double")
+    alike = fitted.test.groupBy(*[f for f in fitted.features if f != feature]).agg(F.count(F.lit(1)).alias("_users"))
+    forced = alike.withColumn("grid_value", F.explode(F.array(*[F.lit(g) for g in grid]))).withColumn(
+        feature, F.col("grid_value")
+    )
     p1 = vector_to_array(F.col("probability"))[1]
     return (
-        fitted.pipeline.transform(replicated)
+        fitted.pipeline.transform(forced)
         .groupBy("grid_value")
-        .agg(F.avg(p1).alias("mean_probability"))
+        .agg((F.sum(p1 * F.col("_users")) / F.sum("_users")).alias("mean_probability"))
     )
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktrail.operators.features import CATEGORICAL_FEATURES, NUMERIC_FEATURES
+from clicktrail.operators.ranks import exact_percentiles
 
 LABEL = "signed_up"
 ID = "user_pseudo_id"
@@ -44,17 +45,11 @@ def fit_one_hot(df: DataFrame, cols: Sequence[str]) -> dict[str, list[str]]:
     return {c: sorted(r[0] for r in df.select(c).dropna().distinct().collect()) for c in cols}
 
 
-def fit_robust_scale(df: DataFrame, cols: Sequence[str], approx: bool = False) -> dict[str, tuple[float, float, float]]:
-    """First quartile, median and third quartile of each column.
-
-    Exact ``percentile`` interpolates linearly, as NumPy does; it keeps one
-    counter per distinct value, so ``approx=True`` switches to
-    ``percentile_approx`` for very large inputs.
-    """
-    qs = [0.25, 0.5, 0.75]
-    fn = (lambda c: F.percentile_approx(c, qs, 100000)) if approx else (lambda c: F.percentile(c, qs))
-    row = df.agg(*[fn(F.col(c).cast("double")).alias(c) for c in cols]).first()
-    return {c: tuple(float(v) for v in row[c]) for c in cols}
+def fit_robust_scale(df: DataFrame, cols: Sequence[str]) -> dict[str, tuple[float, float, float]]:
+    """First quartile, median and third quartile of each column, linearly
+    interpolated; a column without values is left as it is."""
+    quartiles = exact_percentiles(df, cols, [0.25, 0.5, 0.75])
+    return {c: tuple(quartiles[c] or (0.0, 0.0, 0.0)) for c in cols}
 
 
 def fit_encoding(

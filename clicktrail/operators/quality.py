@@ -154,10 +154,12 @@ def intraday_daily_reconciliation(daily: DataFrame, intraday: DataFrame) -> Data
 
     Both tables are tagged and grouped together on every column, so a row's
     copies in each table meet in one group without a join; ``least`` of the two
-    counts is the number of pairs.
+    counts is the number of pairs. Only the daily shards that the intraday table
+    has too are compared; that list of days (a row per day) is broadcast.
     """
     cols = list(EVENT_COLUMNS)
-    both = daily.select(*cols, F.lit(1).alias("d"), F.lit(0).alias("i")).unionByName(
+    shared = daily.join(F.broadcast(intraday.select("shard_date").distinct()), "shard_date", "left_semi")
+    both = shared.select(*cols, F.lit(1).alias("d"), F.lit(0).alias("i")).unionByName(
         intraday.select(*cols, F.lit(0).alias("d"), F.lit(1).alias("i"))
     )
     grouped = both.groupBy(*cols).agg(F.sum("d").alias("cd"), F.sum("i").alias("ci"))

@@ -4,9 +4,9 @@ Design note on skew: one monitoring crawler id can hold a large share of all
 rows. Nothing here uses a window partitioned by user; per-user values are
 computed with ``groupBy(user).agg(...)``, which aggregates map-side before the
 shuffle, so a hot user costs one partial row per input partition. Joining those
-per-user rows back to events is an equi-join on a key that is unique on the
-small side; adaptive execution broadcasts that side when its measured size
-allows and otherwise splits skewed partitions of the event side.
+per-user rows back to events goes through ``attach``, which spreads each user's
+events over several tasks, so that a following aggregate by user starts within
+them.
 """
 
 from __future__ import annotations
@@ -107,13 +107,24 @@ def first_signup_micros(ev: DataFrame, site: SiteConfig = DEFAULT_SITE) -> DataF
     )
 
 
+def attach(rows: DataFrame, values: DataFrame, keys: list[str], how: str = "left", shares: int = 32) -> DataFrame:
+    """Join event rows with a table that has one row per ``keys``.
+
+    The rows of a key are split into ``shares`` by their timestamp and the other
+    side is repeated for each, so a busy user's events don't meet in one task,
+    and an aggregate by user that follows combines them before its shuffle.
+    """
+    split = rows.withColumn("_share", F.pmod(F.xxhash64("event_timestamp"), F.lit(shares)).cast("int"))
+    repeated = values.withColumn("_share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))))
+    return split.join(repeated, [*keys, "_share"], how).drop("_share")
+
+
 def before_conversion(ev: DataFrame, site: SiteConfig = DEFAULT_SITE) -> DataFrame:
     """Events of each user up to and including their first sign-up (ties kept);
     every event of users who never signed up. Rows without user are dropped."""
     firsts = first_signup_micros(ev, site)
     return (
-        with_user(ev)
-        .join(firsts, USER, "left")
+        attach(with_user(ev), firsts, [USER])
         .where(F.col("first_signup_micros").isNull() | (F.col("event_timestamp") <= F.col("first_signup_micros")))
         .drop("first_signup_micros")
     )
