@@ -17,13 +17,10 @@ from dataclasses import dataclass, field
 SECTION_RULES = (("Explore", "/explore"), ("Shop", "/shop"), ("Chat", "/chat"))
 
 # Category of the page seen just before a product page (tested on the raw URL).
-# 'Shop Search' can never match because '/shop' is tested first; the order is
-# kept as the dashboard defines it.
 PREVIOUS_PAGE_RULES = (
     ("Chat", "/chat"),
     ("Shop Products", "/shop/products"),
     ("Shop Home", "/shop"),
-    ("Shop Search", "/shop/search"),
     ("Explore", "/explore"),
 )
 
@@ -53,6 +50,19 @@ JOURNEY_EVENTS = (
     "clickOnSearchResult_AI_Conversation",
 )
 
+# Conversion funnels: name and, for each of three steps, the events that count.
+FUNNELS = (
+    ("shop", (("add_to_basket", "add_to_cart"), ("checkout_view",), ("purchase",))),
+    (
+        "marketplace",
+        (
+            ("marketplace_get_started",),
+            ("marketplace_select_specialist",),
+            ("marketplace_payment_completed",),
+        ),
+    ),
+)
+
 # Path fragments rewritten to '/article/' when cleaning search-result labels.
 LEGACY_ARTICLE_SECTIONS = ("/condition/", "/symptom/", "/treatment/")
 
@@ -70,6 +80,7 @@ class SiteConfig:
     signup_event: str = "signUp"
     session_start_event: str = "session_start"
     journey_events: tuple[str, ...] = JOURNEY_EVENTS
+    funnels: tuple[tuple[str, tuple[tuple[str, ...], ...]], ...] = FUNNELS
     section_rules: tuple[tuple[str, str], ...] = SECTION_RULES
     previous_page_rules: tuple[tuple[str, str], ...] = PREVIOUS_PAGE_RULES
     click_source_rules: tuple[tuple[str, str], ...] = CLICK_SOURCE_RULES

@@ -25,6 +25,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -242,6 +243,33 @@ def precision_recall_curve(scored: DataFrame) -> DataFrame:
     )
 
 
+def tune_logistic(train: DataFrame, strengths: Sequence[float] = (0.01, 0.1, 1.0, 10.0, 100.0), folds: int = 5) -> list[tuple]:
+    """(c, folds used, mean ROC AUC, best) for each inverse regularisation strength.
+
+    Users fall into folds by a hash of their id. A fold is left out when it, or
+    the rest, lacks a class. The smallest of equally good strengths is best.
+    The fits don't depend on each other, so as many run at once as there are folds.
+    """
+    fold = F.conv(F.substring(F.md5(F.concat(F.lit("fold:"), F.col(ID))), 1, 8), 16, 10).cast("bigint") % folds
+    rows = train.withColumn("_fold", fold).persist()
+    sizes = {(r["_fold"], r[LABEL]): r["count"] for r in rows.groupBy("_fold", LABEL).count().collect()}
+    usable = [
+        f for f in range(folds)
+        if all((f, y) in sizes and any((g, y) in sizes for g in range(folds) if g != f) for y in (0, 1))
+    ]
+
+    def area(f: int, c: float) -> float:
+        rest, held_out = (rows.where(cond).drop("_fold") for cond in (F.col("_fold") != f, F.col("_fold") == f))
+        return exact_roc_auc(score_rows(train_pipeline(rest, "logistic", c=c), held_out))
+
+    with ThreadPoolExecutor(folds) as pool:
+        areas = {c: [pool.submit(area, f, c) for f in usable] for c in strengths}
+        means = {c: sum(a.result() for a in of_c) / len(of_c) if of_c else None for c, of_c in areas.items()}
+    rows.unpersist()
+    best = max(sorted(means), key=lambda c: means[c]) if usable else None
+    return [(c, len(usable), means[c], c == best) for c in strengths]
+
+
 def _div(a: float, b: float) -> float:
     return a / b if b else 0.0
 

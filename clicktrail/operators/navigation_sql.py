@@ -64,7 +64,6 @@ SELECT user_pseudo_id, event_name, {ts()} AS event_timestamp, page_location, pag
        CASE WHEN contains(previous_page_location, '/chat') THEN 'Chat'
             WHEN contains(previous_page_location, '/shop/products') THEN 'Shop Products'
             WHEN contains(previous_page_location, '/shop') THEN 'Shop Home'
-            WHEN contains(previous_page_location, '/shop/search') THEN 'Shop Search'
             WHEN contains(previous_page_location, '/explore') THEN 'Explore' ELSE 'Other' END AS previous_page_category
 FROM l
 WHERE contains(page_location, '/products') AND page_location IS DISTINCT FROM previous_page_location

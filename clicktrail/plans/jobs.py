@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from clicktrail.config import DEFAULT_SITE, FEATURE_END, FEATURE_START, SiteConfig
 from clicktrail.operators import (
     features,
+    funnels,
     journeys,
     models,
     navigation,
@@ -26,6 +27,8 @@ from clicktrail.operators import (
     traffic,
     users,
 )
+from clicktrail.plans.charts import export_chart
+from clicktrail.plans.scoring import score_new_users, train_and_store
 from clicktrail.session import work_path
 from clicktrail.sources import files
 from clicktrail.sources.ga_export import (
@@ -59,6 +62,18 @@ def approx_cohort_retention_users(spark, data_dir, start=None, end=None, first_e
     return retention.approx_cohort_retention_users(events(spark, data_dir), start, end, first_event, return_event, site)
 
 
+def cohort_retention_weekly(spark, data_dir, start=None, end=None, first_event="Home", return_event="Chat", site=DEFAULT_SITE):
+    """Users of weekly cohorts returning in each later week, for ranges too long to read by day."""
+    return retention.cohort_retention_weekly(events(spark, data_dir), start, end, first_event, return_event, site)
+
+
+def dashboard_chart_export(spark, data_dir, output: str | None = None):
+    """The cohort and journey reports as files sorted as the dashboard's charts read them."""
+    base = output or work_path(spark, "charts")
+    cohort = export_chart(cohort_retention(spark, data_dir), "cohort", f"{base}/cohort")
+    return cohort.unionByName(export_chart(user_journey_edges(spark, data_dir), "journey", f"{base}/journey"))
+
+
 def user_journey_edges(spark, data_dir, start=None, end=None, signup_filter="All", channel_groups=None,
                        session_lo=None, session_hi=None, selected_events=(), site=DEFAULT_SITE):
     """Sankey edges of a user segment's sessions, a session being one session id."""
@@ -103,6 +118,16 @@ def product_view_counts(spark, data_dir, site=DEFAULT_SITE):
     return navigation.product_view_counts(product_view_referrers(spark, data_dir, site=site))
 
 
+def product_co_views(spark, data_dir):
+    """Products viewed together in one session, for 'also viewed' suggestions."""
+    return navigation.product_co_views(events(spark, data_dir))
+
+
+def conversion_funnels(spark, data_dir, site=DEFAULT_SITE):
+    """Users of each channel reaching each step from basket to purchase and from specialist to payment."""
+    return funnels.conversion_funnels(events(spark, data_dir), site)
+
+
 def search_result_clicks(spark, data_dir, start=None, end=None, site=DEFAULT_SITE):
     """De-duplicated, cleaned search-result clicks."""
     return navigation.search_result_clicks(scan_date_range(events(spark, data_dir), start, end), site)
@@ -256,6 +281,14 @@ def review_tag_counts(spark, data_dir):
     return reviews.review_tag_counts(_reviews(spark, data_dir))
 
 
+def tag_file_counts(spark, data_dir, output: str | None = None):
+    """Tag counts from text files of tag lists, which are first exported from the reviews."""
+    path = output or work_path(spark, "tag_lists")
+    lists = reviews.unique_reviews(_reviews(spark, data_dir)).select("tags").dropna()
+    lists.write.mode("overwrite").text(path)
+    return reviews.tag_counts(files.read_lines(spark, path))
+
+
 def review_tag_ratings(spark, data_dir):
     """Reviews, rated reviews and mean rating per tag."""
     return reviews.review_tag_ratings(_reviews(spark, data_dir))
@@ -278,31 +311,41 @@ def review_ingest(spark, data_dir, output: str | None = None):
 # ---------------------------------------------------------------- features and profiles
 
 
+def feature_table(spark, data_dir, start=FEATURE_START, end=FEATURE_END, output: str | None = None,
+                  site: SiteConfig = DEFAULT_SITE):
+    """Per-user sign-up features as a written table, so that later steps don't
+    aggregate the events again."""
+    path = output or work_path(spark, "feature_table")
+    files.write_parquet(features.signup_features(events(spark, data_dir), start, end, site=site), path)
+    return spark.read.parquet(path)
+
+
 def signup_features(spark, data_dir, start=FEATURE_START, end=FEATURE_END, output: str | None = None,
                     site: SiteConfig = DEFAULT_SITE):
-    """Per-user sign-up features, written as Parquet (and exported as CSV).
-
-    Returns the written table, so later steps read it instead of recomputing
-    the event aggregates.
-    """
-    feats = features.signup_features(events(spark, data_dir), start, end, site=site)
+    """Per-user sign-up features, written as Parquet and exported as CSV."""
     base = output or work_path(spark, "signup_features")
-    files.write_parquet(feats, f"{base}/table")
-    written = spark.read.parquet(f"{base}/table")
+    written = feature_table(spark, data_dir, start, end, f"{base}/table", site)
     files.write_csv(written, f"{base}/csv")
     return written
 
 
+def signup_feature_csv_import(spark, data_dir, output: str | None = None):
+    """The feature table read back from its CSV export, typed, so that training can start from files."""
+    base = output or work_path(spark, "signup_features")
+    exported = signup_features(spark, data_dir, output=base)
+    return files.read_csv(spark, f"{base}/csv", exported.schema)
+
+
 def _complete_features(spark, data_dir):
-    return profile.complete_rows(signup_features(spark, data_dir))
+    return profile.complete_rows(feature_table(spark, data_dir))
 
 
 def channel_signup_rates(spark, data_dir):
-    return features.signup_rates(signup_features(spark, data_dir), "first_traffic_channel_group")
+    return features.signup_rates(feature_table(spark, data_dir), "first_traffic_channel_group")
 
 
 def landing_category_signup_rates(spark, data_dir):
-    return features.signup_rates(signup_features(spark, data_dir), "landing_page_category")
+    return features.signup_rates(feature_table(spark, data_dir), "landing_page_category")
 
 
 def signup_class_balance(spark, data_dir):
@@ -332,7 +375,7 @@ def signup_class_means(spark, data_dir):
 
 
 def approx_engagement_quantiles(spark, data_dir):
-    return profile.approx_engagement_quantiles(signup_features(spark, data_dir))
+    return profile.approx_engagement_quantiles(feature_table(spark, data_dir))
 
 
 # ---------------------------------------------------------------- models
@@ -340,7 +383,7 @@ def approx_engagement_quantiles(spark, data_dir):
 
 def signup_feature_encoding(spark, data_dir, output: str | None = None):
     """Encoded feature table: scaled numerics and category indicators."""
-    encoded, _ = preprocess.signup_feature_encoding(signup_features(spark, data_dir))
+    encoded, _ = preprocess.signup_feature_encoding(feature_table(spark, data_dir))
     path = output or work_path(spark, "signup_encoding")
     files.write_parquet(encoded, path)
     return spark.read.parquet(path)
@@ -400,6 +443,49 @@ def forest_partial_dependence(spark, data_dir):
     return models.partial_dependence(fitted_model(spark, data_dir, "forest"))
 
 
+def logistic_partial_dependence(spark, data_dir):
+    """Mean sign-up probability of the logistic model along the forest's grid of engagement seconds."""
+    encoded = signup_feature_encoding(spark, data_dir)
+    _, forest_test = preprocess.split_rows(encoded, models.SPLIT_SEED["forest"])
+    fitted = models.fit_signup_model(encoded, "logistic")
+    return models.partial_dependence(fitted, models.dependence_grid(forest_test))
+
+
+def _scores_of_all_models(spark, data_dir):
+    encoded = signup_feature_encoding(spark, data_dir)
+    path = work_path(spark, "test_scores")
+    for kind in models.SPLIT_SEED:
+        scored = models.score(models.fit_signup_model(encoded, kind))
+        files.write_parquet(scored, f"{path}/model={kind}")
+    return spark.read.parquet(path)
+
+
+def signup_roc_curve(spark, data_dir):
+    """ROC points of the three sign-up models on their test users."""
+    return models.roc_curve(_scores_of_all_models(spark, data_dir))
+
+
+def signup_precision_recall_curve(spark, data_dir):
+    """Precision and recall of the three sign-up models at every score, for choosing an operating point."""
+    return models.precision_recall_curve(_scores_of_all_models(spark, data_dir))
+
+
+def signup_logistic_tuning(spark, data_dir):
+    """Cross-validated ROC AUC of the logistic model for each regularisation strength."""
+    train, _ = preprocess.split_rows(signup_feature_encoding(spark, data_dir), models.SPLIT_SEED["logistic"])
+    return spark.createDataFrame(models.tune_logistic(train), "c double, folds int, mean_roc_auc double, best boolean")
+
+
+def signup_new_user_scoring(spark, data_dir, train_start=FEATURE_START, train_end="2026-03-08",
+                            score_start="2026-03-09", score_end=FEATURE_END, output: str | None = None):
+    """Scores of newly arrived users by a model trained on earlier ones and stored."""
+    base = output or work_path(spark, "new_user_scores")
+    train_and_store(feature_table(spark, data_dir, train_start, train_end), base)
+    arrived = feature_table(spark, data_dir, score_start, score_end)
+    files.write_parquet(score_new_users(spark, arrived, base), f"{base}/scores")
+    return spark.read.parquet(f"{base}/scores")
+
+
 def tree_node_table(spark, data_dir, max_depth: int = 5):
     fitted = fitted_model(spark, data_dir, "tree")
     return models.tree_nodes(spark, fitted, work_path(spark, "tree_model"), max_depth)

@@ -3,20 +3,41 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """A CSV folder with a header; with no schema, types are inferred."""
-    reader = spark.read.option("header", True)
-    if schema is not None:
-        return reader.schema(schema).csv(path)
-    return reader.option("inferSchema", True).csv(path)
+# Quotes are doubled inside quoted text, and white space, line breaks and
+# backslashes stay as they are. NULL is written bare and empty text in quotes.
+CSV_FORMAT = {
+    "header": True,
+    "quote": '"',
+    "escape": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+# The reader takes '' for NULL even in quotes, so quoted empty text is read as this mark first.
+QUOTED_EMPTY = "\0empty\0"
+
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The columns of ``schema`` from CSV files with a header.
+
+    Columns are found by name; a missing one is an error, and so is a file
+    whose header differs from the others'. Text is never read as a number.
+    """
+    text = spark.read.options(**CSV_FORMAT, multiLine=True, enforceSchema=False, emptyValue=QUOTED_EMPTY).csv(path)
+    missing = [c for c in schema.names if c not in text.columns]
+    if missing:
+        raise ValueError(f"{path} lacks the columns {missing}")
+    kept = text.replace(QUOTED_EMPTY, "")
+    return kept.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema])
 
 
 def write_csv(df: DataFrame, path: str) -> str:
     """Write ``df`` as CSV with a header, replacing what is at ``path``."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    df.write.mode("overwrite").options(**CSV_FORMAT, escapeQuotes=True).csv(path)
     return path
 
 
@@ -29,8 +50,8 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
 
 
 def read_lines(spark: SparkSession, path: str, column: str = "tags") -> DataFrame:
-    """One row per line of a text file, in a column named ``column``."""
-    return spark.read.text(path).withColumnRenamed("value", column)
+    """One row per line of text files, in a column named ``column``; only a line feed ends a line."""
+    return spark.read.option("lineSep", "\n").text(path).withColumnRenamed("value", column)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
