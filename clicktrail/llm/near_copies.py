@@ -7,9 +7,9 @@ of each is a signature, and similar sets share one.
 
 - The allowed difference depends on size, so signatures are made per band of
   sizes. A set near the upper end of its band signs for the next one too.
-- Many sets have some parts without any element, which says nothing. There are spare
-  parts, so two similar sets agree on more parts than are spare. A set signs for its
-  empty parts only if it has more of them than that.
+- Parts with few elements or none agree by chance. There are spare parts, so two similar
+  sets agree on more parts than are spare, and each set leaves out as many: those with
+  the fewest elements. The largest part that two similar sets agree on is then kept by both.
 - Most signatures occur once. A first pass only counts them, and a bitmap of the
   repeated ones keeps most others from being stored and sent along with their sets.
 - The sets that share a signature meet in the task of the smallest of them, which
@@ -88,7 +88,7 @@ def signatures(elements: np.ndarray, percent: int) -> np.ndarray:
         most = int((100 - percent) * 2 * (starts[b + 1] - 1) // (100 + percent))  # elements in one of two similar sets only
         # Few differences: groups of three parts, of which one may differ, and two make a signature.
         inner = 3 if 0 < most <= 8 else 1
-        spare = 3 + most * 3 // 20 if most else 0
+        spare = 1 + most * 3 // 20 if most else 0
         groups = (most // 2 if inner == 3 else most) + 1 + spare
         part = ((elements >> np.uint64(32)) * np.uint64(groups * inner)) >> np.uint64(32)
         ends = np.searchsorted(part, np.arange(groups * inner + 1, dtype=np.uint64))
@@ -96,9 +96,8 @@ def signatures(elements: np.ndarray, percent: int) -> np.ndarray:
         if inner == 3:
             sums, counts = sums.sum(axis=1, keepdims=True) - sums, counts.sum(axis=1, keepdims=True) - counts
         label = np.arange(groups * inner, dtype=np.uint64).reshape(groups, inner) + np.uint64(b << 40)
-        signed = mixed(sums + mixed(label))
-        empty = counts == 0
-        found.append(signed[~empty] if empty.any(axis=1).sum() <= spare else signed.ravel())
+        signed = mixed(sums + mixed(label)).ravel()
+        found.append(signed[np.argsort(counts.ravel(), kind="stable")[spare:]])
     return np.concatenate(found)
 
 
