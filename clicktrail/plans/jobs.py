@@ -543,61 +543,64 @@ def dashboard_report_runs(spark, data_dir, output: str | None = None):
 # ---------------------------------------------------------------- streaming
 
 
-def _stream_dirs(spark, name: str) -> tuple[str, str]:
-    base = work_path(spark, name)
+# With ``base``, the folder of an earlier run, a job goes on from that run's checkpoint.
+
+
+def _stream_dirs(spark, name: str, base: str | None) -> tuple[str, str]:
+    base = base or work_path(spark, name)
     return f"{base}/output", f"{base}/checkpoint"
 
 
-def streaming_search_clicks(spark, data_dir, max_files_per_trigger=None):
+def streaming_search_clicks(spark, data_dir, max_files_per_trigger=None, base: str | None = None):
     """Cleaned, de-duplicated search clicks kept current from the intraday stream."""
     from clicktrail.streaming.intraday import stream_search_clicks
 
-    out, ck = _stream_dirs(spark, "stream_search_clicks")
+    out, ck = _stream_dirs(spark, "stream_search_clicks", base)
     stream_search_clicks(spark, table_path(data_dir, "ga_events_intraday"), out, ck, max_files_per_trigger=max_files_per_trigger)
     return spark.read.parquet(out)
 
 
-def streaming_page_category_views(spark, data_dir, max_files_per_trigger=None):
+def streaming_page_category_views(spark, data_dir, max_files_per_trigger=None, base: str | None = None):
     """Running page views and users per shard and page category from the intraday stream."""
     from clicktrail.streaming.intraday import stream_page_category_views
 
-    out, ck = _stream_dirs(spark, "stream_page_views")
+    out, ck = _stream_dirs(spark, "stream_page_views", base)
     stream_page_category_views(spark, table_path(data_dir, "ga_events_intraday"), out, ck, max_files_per_trigger=max_files_per_trigger)
     return spark.read.parquet(out)
 
 
-def streaming_hourly_signups(spark, data_dir, max_files_per_trigger=None):
+def streaming_hourly_signups(spark, data_dir, max_files_per_trigger=None, base: str | None = None):
     """Sign-ups and signing-up users per UTC hour from the intraday stream."""
     from clicktrail.streaming.intraday import stream_hourly_signups
 
-    out, ck = _stream_dirs(spark, "stream_hourly_signups")
+    out, ck = _stream_dirs(spark, "stream_hourly_signups", base)
     stream_hourly_signups(spark, table_path(data_dir, "ga_events_intraday"), out, ck, max_files_per_trigger=max_files_per_trigger)
     return spark.read.parquet(out)
 
 
-def streaming_hourly_sessions(spark, data_dir, max_files_per_trigger=None):
+def streaming_hourly_sessions(spark, data_dir, max_files_per_trigger=None, base: str | None = None):
     """Events, users and sessions per UTC hour from the intraday stream."""
     from clicktrail.streaming.intraday import stream_hourly_sessions
 
-    out, ck = _stream_dirs(spark, "stream_hourly_sessions")
+    out, ck = _stream_dirs(spark, "stream_hourly_sessions", base)
     stream_hourly_sessions(spark, table_path(data_dir, "ga_events_intraday"), out, ck, max_files_per_trigger=max_files_per_trigger)
     return spark.read.parquet(out)
 
 
-def streaming_review_tag_counts(spark, data_dir, max_files_per_trigger=None):
+def streaming_review_tag_counts(spark, data_dir, max_files_per_trigger=None, base: str | None = None):
     """Review tag counts kept current as reviews stream in."""
     from clicktrail.streaming.intraday import stream_review_tag_counts
 
-    out, ck = _stream_dirs(spark, "stream_review_tags")
+    out, ck = _stream_dirs(spark, "stream_review_tags", base)
     stream_review_tag_counts(spark, table_path(data_dir, "conversation_reviews"), out, ck, max_files_per_trigger=max_files_per_trigger)
     return spark.read.parquet(out)
 
 
-def intraday_stream_merge(spark, data_dir, max_files_per_trigger=None):
+def intraday_stream_merge(spark, data_dir, max_files_per_trigger=None, base: str | None = None):
     """Live event table: daily shards, plus streamed intraday rows of days not yet final."""
     from clicktrail.streaming.intraday import land_daily_shards, publish_live_table, stream_intraday_rows
 
-    base = work_path(spark, "live_events")
+    base = base or work_path(spark, "live_events")
     land_daily_shards(spark, table_path(data_dir, "ga_events"), base)
     stream_intraday_rows(
         spark, table_path(data_dir, "ga_events_intraday"), base, f"{base}/checkpoint", max_files_per_trigger=max_files_per_trigger

@@ -9,8 +9,11 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from clicktrail.operators import features, journeys, navigation, retention
+from clicktrail.operators.sequence import bucketed_lag
 from tests.event_rows import SITE, day, event, events_df, micros, param
 
 
@@ -121,6 +124,48 @@ def test_journey_rejects_unknown_segment(spark):
         journeys.user_journey(ev, signup_filter="signed_up", site=SITE)
 
 
+def _segment_events(spark):
+    """One two-step session per user, so that each edge names the user it comes from."""
+    pages = {"signed": "/", "unnumbered": "/chat", "visitor": "/shop", None: "/basket-of-nobody"}
+    media = {"signed": "organic", "unnumbered": "cpc", "visitor": None, None: "organic"}
+    t = micros(2, 100)
+    rows = []
+    for i, (user, page) in enumerate(pages.items()):
+        number = [param("ga_session_number", integer=i + 1)] if user != "unnumbered" else []
+        last = "signUp" if user in ("signed", "unnumbered") else "purchase"
+        rows.append(event(user, "page_view", t, page=page, session=i, params=number, medium=media[user]))
+        rows.append(event(user, last, t + 1_000_000, session=i, params=number, medium="referral"))
+    return events_df(spark, rows)
+
+
+SIGNED, UNNUMBERED = ("1_Home", "2_signUp"), ("1_Chat", "2_signUp")
+VISITOR, NOBODY = ("1_Shop", "2_purchase"), ("1_Other", "2_purchase")
+
+
+@pytest.mark.parametrize(
+    ("segment", "edges"),
+    [
+        ({"signup_filter": None}, {SIGNED, UNNUMBERED, VISITOR, NOBODY}),
+        # A sign-up without a session number belongs to neither segment.
+        ({"signup_filter": "signedUp"}, {SIGNED}),
+        ({"signup_filter": "notSignedUp"}, {VISITOR, NOBODY}),
+        # The channel is that of a user's first event, and rows without user have none.
+        ({"channel_groups": ["Organic Search"]}, {SIGNED}),
+        ({"channel_groups": ["Paid Search", "Other"]}, {UNNUMBERED, VISITOR}),
+        ({"channel_groups": ["Referral"]}, set()),
+        ({"channel_groups": []}, set()),
+        # Session numbers are 1, none, 3 and 4; bounds are inclusive.
+        ({"session_lo": 3}, {VISITOR, NOBODY}),
+        ({"session_hi": 3}, {SIGNED, VISITOR}),
+        ({"session_lo": 2, "session_hi": 3}, {VISITOR}),
+        ({"signup_filter": "notSignedUp", "channel_groups": ["Other"], "session_lo": 4}, set()),
+    ],
+)
+def test_journey_segments(spark, segment, edges):
+    got = _edges(journeys.user_journey(_segment_events(spark), site=SITE, **segment))
+    assert got == dict.fromkeys(edges, 1)
+
+
 # -------------------------------------------------------------- product views
 
 
@@ -138,6 +183,16 @@ def _product_events(spark):
     return events_df(spark, rows)
 
 
+def test_previous_rows_match_one_window(spark):
+    """Over bucket borders, in groups with NULL keys and for NULL values."""
+    rows = [(user, session, t, None if t % 7 == 0 else f"v{t}") for user in ("a", None) for session in (1, None) for t in range(0, 60, 3)]
+    df = spark.createDataFrame(rows, "user string, session int, t int, v string")
+    got = bucketed_lag(df, ["user", "session"], ["t"], ["v"], F.floor(F.col("t") / 10))
+    want = df.withColumn("previous_v", F.lag("v").over(Window.partitionBy("user", "session").orderBy("t")))
+    assert got.columns == want.columns
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
+
+
 def test_product_view_referrers(spark):
     ev = _product_events(spark)
     default = navigation.product_view_referrers(ev, site=SITE).orderBy("event_timestamp").collect()

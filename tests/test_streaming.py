@@ -19,6 +19,7 @@ from clicktrail.functions.text import split_tags
 from clicktrail.functions.times import utc_hour_start
 from clicktrail.functions.urls import page_category
 from clicktrail.operators import navigation
+from clicktrail.plans import jobs
 from clicktrail.sources.ga_export import EVENT_SCHEMA, REVIEW_SCHEMA, read_events, read_reviews, table_path
 from clicktrail.streaming import intraday
 from tests.sql_compare import rows_of_spark
@@ -179,3 +180,13 @@ def test_late_shards_count_in_full(spark, data_root):
     views = rows.where("event_name = 'page_view'").select("shard_date", page_category(event_param("page_location", "string")).alias("category"), "user_pseudo_id")
     want = views.groupBy("shard_date", "category").agg(F.count(F.lit(1)), F.count_distinct("user_pseudo_id"))
     assert rows_of_spark(spark.read.parquet(out)) == rows_of_spark(want)
+
+
+def test_jobs_go_on_in_the_folder_of_an_earlier_run(spark, intraday_rows):
+    folder = tempfile.mkdtemp(prefix="resumed-")
+    days = [r[0] for r in intraday_rows.select("shard_date").distinct().orderBy("shard_date").collect()]
+    source = os.path.join(folder, "ga_events_intraday.parquet")
+    for part in (F.col("shard_date") <= days[0], F.col("shard_date") > days[0]):
+        intraday_rows.where(part).write.mode("append").parquet(source)
+        got = rows_of_spark(jobs.streaming_hourly_sessions(spark, folder, base=os.path.join(folder, "run")))
+    assert got == rows_of_spark(jobs.streaming_hourly_sessions(spark, folder))
