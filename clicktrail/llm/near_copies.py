@@ -32,13 +32,11 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from clicktrail.llm.components import connected_components
-from clicktrail.llm.tables import small_batches, texts_of, written
+from clicktrail.llm.tables import BITS, perhaps_among, small_batches, texts_of, written
 
 #: Shingles of the sets that one task compares.
 BLOCK_SHINGLES = 2_000_000
 CELLS = 64
-#: Size of the bitmap that every task gets of repeated signatures: 8 MB.
-BITS = 2**26
 ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 
 
@@ -216,18 +214,6 @@ def with_partner(sizes: np.ndarray, cells: np.ndarray, percent: int) -> np.ndarr
     return found
 
 
-def _perhaps_in(rows: DataFrame, tasks: DataFrame) -> DataFrame:
-    """Rows whose ``doc_id`` is, by a bitmap of ``BITS`` bits, among ``tasks.of``; few others while it isn't crowded.
-
-    Keeps most texts that aren't wanted from being sent to a join.
-    """
-    bit = lambda name: F.xxhash64(name).bitwiseAND(BITS - 1)
-    words = tasks.select(bit("of").alias("bit")).groupBy(F.shiftright("bit", 6).alias("word"))
-    bits = words.agg(F.bit_or(F.expr("shiftleft(1L, cast(bit & 63 as int))")).alias("bits"))
-    marked = rows.withColumn("bit", bit("doc_id")).join(F.broadcast(bits), F.shiftright("bit", 6) == F.col("word"))
-    return marked.where("shiftright(bits, cast(bit & 63 as int)) & 1 = 1").select("doc_id", "text")
-
-
 def _compare(rows: DataFrame, sets: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
     """Links (a, b) between names of sets that meet, enough to connect all similar ones."""
     each = F.min("doc_id").alias("of"), F.max("n_shingles").alias("n_shingles"), F.max("cells").alias("cells")
@@ -246,7 +232,7 @@ def _compare(rows: DataFrame, sets: DataFrame, members: DataFrame, words: int, p
     kind = rows.schema["doc_id"].dataType.simpleString()
     tasks = tasks.groupBy("meeting", "low", "high").applyInArrow(prune, f"of {kind}, name long, meeting long, low int, high int")
     tasks = written(tasks.groupBy("of", "name").agg(F.collect_list(F.struct("meeting", "low", "high")).alias("tasks")))
-    texts = _perhaps_in(rows, tasks).join(tasks, F.col("doc_id") == F.col("of")).select("name", "text", F.explode("tasks").alias("task"))
+    texts = perhaps_among(rows, "doc_id", tasks, "of").join(tasks, F.col("doc_id") == F.col("of")).select("name", "text", F.explode("tasks").alias("task"))
 
     def compare(table: pa.Table) -> pa.Table:
         known = {}

@@ -12,6 +12,8 @@ from clicktrail.session import work_path
 
 #: A word: what lies between ASCII white space. ``bytes.split()`` splits alike.
 WORD = r"[^\x20\x09-\x0D]+"
+#: Size of a bitmap that every task gets: 8 MB.
+BITS = 2**26
 
 
 def written(df: DataFrame) -> DataFrame:
@@ -28,6 +30,18 @@ def written(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def perhaps_among(rows: DataFrame, key: str, wanted: DataFrame, wanted_key: str) -> DataFrame:
+    """The rows whose ``key`` is, by a bitmap of ``BITS`` bits, among ``wanted``; few others while it isn't crowded.
+
+    Keeps most rows with long texts that aren't wanted from being sent to a join.
+    """
+    bit = lambda name: F.xxhash64(name).bitwiseAND(BITS - 1)
+    words = wanted.select(bit(wanted_key).alias("_bitmap_bit")).groupBy(F.shiftright("_bitmap_bit", 6).alias("_bitmap_word"))
+    bits = words.agg(F.bit_or(F.expr("shiftleft(1L, cast(_bitmap_bit & 63 as int))")).alias("_bitmap"))
+    marked = rows.withColumn("_bitmap_bit", bit(key)).join(F.broadcast(bits), F.shiftright("_bitmap_bit", 6) == F.col("_bitmap_word"))
+    return marked.where("shiftright(_bitmap, cast(_bitmap_bit & 63 as int)) & 1 = 1").select(*rows.columns)
+
+
 def word_count(text: Column) -> Column:
     """Number of words of a text; 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
