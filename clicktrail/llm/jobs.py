@@ -63,8 +63,8 @@ def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Piece ids of every document."""
-    return piece_codec.encode_documents(_table(spark, data_dir, "documents"), piece_codec.model_path())
+    """Piece ids of every document, and a digest of the text that they decode to."""
+    return piece_codec.encode_documents(_table(spark, data_dir, "documents"), piece_codec.model_path(), decoded=True)
 
 
 def document_rules(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ import re
 import struct
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from hashlib import sha256
 from itertools import chain
 
 import pyarrow as pa
@@ -117,6 +118,8 @@ class PieceCodec:
         self.tokenizer = self.model.tokenizer()
         self.charsmap = normalizers.Precompiled(self.model.charsmap) if self.model.charsmap else None
         self.silent = {i for i, p in enumerate(self.model.pieces) if p[2] == CONTROL}
+        spelled = lambda p, kind: bytes([int(p[1:-1], 16)]) if kind == BYTE else b"" if kind == CONTROL else p.replace(SPACE, " ").encode()
+        self.bytes_of = {i: spelled(p, kind) for i, (p, _, kind) in enumerate(self.model.pieces)}
         self.words = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+" if self.model.words_stand_alone() else "(?s).+")
         self.known: dict[str, list[int]] = {}
         self.remembered = remembered
@@ -140,16 +143,22 @@ class PieceCodec:
 
     def decode(self, ids: list[list[int]]) -> list[str]:
         """The texts again, without the space that encoding put before them."""
-        if self.silent:
-            ids = [[i for i in row if i not in self.silent] for row in ids]
-        texts = self.tokenizer.decode_batch(ids, skip_special_tokens=False)
+        texts = map(self.joined, ids)
         return [t[1:] if self.model.add_space and t.startswith(" ") else t for t in texts]
 
+    def joined(self, ids: list[int]) -> str:
+        try:
+            return b"".join(map(self.bytes_of.__getitem__, ids)).decode()
+        except (KeyError, UnicodeDecodeError):  # ids without a piece, or bytes that are no text
+            return self.tokenizer.decode([i for i in ids if i not in self.silent], skip_special_tokens=False)
 
-def encode_documents(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+
+def encode_documents(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: str = "text", decoded: bool = False) -> DataFrame:
     """(doc_id, ids, n_tokens) for every whole text.
 
-    Null counts as the empty text, which has no ids. Repeated rows are encoded alike.
+    With ``decoded`` the ids are decoded again, and decoded_sha256 is the SHA-256 of
+    the text they give. It differs from that of the document if the text doesn't
+    come back. Null counts as the empty text, which has no ids. Repeated rows are encoded alike.
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     shared = _model(docs, model_path)
@@ -158,13 +167,13 @@ def encode_documents(docs: DataFrame, model_path: str, id_col: str = "doc_id", t
         codec = PieceCodec(shared.value)
         for batch in small_batches(batches, 64):
             ids = codec.encode(texts_of(batch))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(ids, pa.list_(pa.int32())), pa.array(map(len, ids), pa.int32())],
-                ["doc_id", "ids", "n_tokens"],
-            )
+            columns = {"doc_id": batch.column("doc_id"), "ids": pa.array(ids, pa.list_(pa.int32())), "n_tokens": pa.array(map(len, ids), pa.int32())}
+            if decoded:
+                columns["decoded_sha256"] = pa.array([sha256(t.encode()).hexdigest() for t in codec.decode(ids)], pa.string())
+            yield pa.RecordBatch.from_pydict(columns)
 
     kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(encode, f"doc_id {kind}, ids array<int>, n_tokens int")
+    return rows.mapInArrow(encode, f"doc_id {kind}, ids array<int>, n_tokens int" + ", decoded_sha256 string" * decoded)
 
 
 def decode_documents(encoded: DataFrame, model_path: str, id_col: str = "doc_id", ids_col: str = "ids") -> DataFrame:

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import os
+import random
 from collections import Counter, defaultdict
+from hashlib import sha256
 from zlib import crc32
 
 import pytest
 import sentencepiece
 
-from clicktrail.llm import lengths, mixing, piece_codec, shards
+from clicktrail.llm import jobs, lengths, mixing, piece_codec, shards
 
 
 def test_shards(docs, texts):
@@ -99,6 +101,22 @@ def test_pieces_are_those_of_the_original_library(docs, texts):
     assert {r.doc_id: r.text for r in piece_codec.decode_documents(encoded, path).collect()} == {i: t or "" for i, t in enumerate(texts)}
 
 
+def test_every_document_is_decoded_again(spark, docs, texts, tmp_path):
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    got = {r.doc_id: r.decoded_sha256 for r in jobs.document_pieces(spark, str(tmp_path)).collect()}
+    assert got == {i: sha256((t or "").encode()).hexdigest() for i, t in enumerate(texts)}
+
+
+def test_ids_in_any_order_are_decoded():
+    with open(piece_codec.model_path(), "rb") as f:
+        codec = piece_codec.PieceCodec(f.read())
+    rng = random.Random(1)
+    size = len(codec.model.pieces)
+    rows = [[rng.choice([rng.randrange(size), rng.randrange(300)]) for _ in range(rng.randint(0, 12))] for _ in range(3000)] + [[size + 5, 400]]
+    plain = [[i for i in row if i not in codec.silent] for row in rows]
+    assert codec.decode(rows) == [t.removeprefix(" ") for t in codec.tokenizer.decode_batch(plain, skip_special_tokens=False)]
+
+
 def test_odd_characters_are_encoded_alike():
     with open(piece_codec.model_path(), "rb") as f:
         model = f.read()
