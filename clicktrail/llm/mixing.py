@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicktrail.llm.tables import WORD, perhaps_among, word_count, written
+from clicktrail.llm.tables import perhaps_among, word_count, written
 
 #: Slices of a source's random order, so that running sums of a large source are spread over tasks.
 SLICES = 1024
@@ -81,19 +81,14 @@ def mix(
 def mixed_documents(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id", **settings) -> DataFrame:
     """The mix itself: each document as often as it is taken, with all its columns.
 
-    A document that is taken in part appears with its first words, white space
-    between them kept. Rows that repeat an id are taken alike.
+    A document that ``mix`` takes in part comes whole or not at all, whichever is
+    nearer to the target of its source. Rows that repeat an id are taken alike.
     """
     taken = mix(docs, text_col=text_col, id_col=id_col, **settings).groupBy("doc_id").agg(F.max("size").alias("size"), F.max("taken").alias("taken"))
-    taken = written(taken.where("taken > 0").select(F.struct("doc_id", "size", "taken").alias("_mix"), F.col("doc_id").alias("_mix_id")))
-    size, words = F.col("_mix.size"), F.col("_mix.taken")
-    copies = F.sequence(F.lit(1), F.ceil(words / size).cast("int"))
-    pieces = F.regexp_extract_all(F.col(text_col), F.lit(rf"[\x20\x09-\x0D]*{WORD}"), F.lit(0))
-    rest = (words - (F.col("_copy") - 1) * size).cast("int")
-    text = F.when(rest >= size, F.col(text_col)).otherwise(F.array_join(F.slice(pieces, F.lit(1), F.greatest(rest, F.lit(1))), ""))
+    taken = written(taken.where("2 * taken >= size and size > 0").select(F.round(F.col("taken") / F.col("size")).cast("int").alias("_mix_copies"), F.col("doc_id").alias("_mix_id")))
     docs = perhaps_among(docs, id_col, taken, "_mix_id")
-    out = docs.join(taken, docs[id_col].eqNullSafe(F.col("_mix_id"))).withColumn("_copy", F.explode(copies))
-    return out.withColumn(text_col, text).select(*docs.columns)
+    out = docs.join(taken, docs[id_col].eqNullSafe(F.col("_mix_id")))
+    return out.withColumn("_mix_copy", F.explode(F.sequence(F.lit(1), "_mix_copies"))).select(*docs.columns)
 
 
 def _by_source(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:

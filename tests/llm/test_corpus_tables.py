@@ -70,10 +70,17 @@ def test_mix(docs, texts, share):
     assert all(abs(taken[s] - target[s]) <= 1 for s in order)
     mixed = mixing.mixed_documents(docs, share=share)
     assert mixed.columns == docs.columns
-    words = Counter()
+    copies, words = Counter(), Counter()
     for r in mixed.collect():
-        words[r.doc_id] += len(r.text.encode().split())
-    assert words == Counter({r.doc_id: r.taken for r in rows if r.taken})
+        assert r.text == texts[r.doc_id]  # no document is cut
+        copies[r.doc_id] += 1
+        words[source(r.doc_id)] += len(r.text.encode().split())
+    for r in rows:
+        whole, part = divmod(r.taken, r["size"] or 1)
+        assert copies[r.doc_id] == whole + (2 * part >= r["size"] > 0)
+        if part:
+            off = abs(words[source(r.doc_id)] - taken[source(r.doc_id)])
+            assert off == min(part, r["size"] - part)
 
 
 def test_token_counts(docs, texts):
