@@ -79,7 +79,7 @@ def shape(word: str) -> str:
     """Digits as 9 and letters as a or A, with runs of letters as one. Words of letters alone are all ``a``."""
     if word.isalpha() or word.strip(".,;:!?").isalpha():
         return PLAIN
-    return re.sub(r"([^\x00-\x7f]|a|A)+", "a", word[:80].translate(SHAPE_OF))
+    return re.sub(r"([^\x00-\x7f]|a|A)+", "a", word.translate(SHAPE_OF))
 
 
 def shape_features(s: str) -> np.ndarray:
