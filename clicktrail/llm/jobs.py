@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktrail.llm import exact_copies, lengths, mixing, near_copies, passage_quality, personal_data, piece_codec, repeated_passages, rule_outliers, shards
+from clicktrail.llm import exact_copies, filter_audit, lengths, mixing, near_copies, passage_quality, personal_data, piece_codec, repeated_passages, rule_outliers, shards, top_scores
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -70,3 +70,14 @@ def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text statistics of every document and whether fixed rules and the isolation forest keep it."""
     return rule_outliers.judge_by_rules(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten vectors with the highest inner product for every hundredth vector, among all others."""
+    vectors = top_scores.scaled_vectors(_table(spark, data_dir, "embeddings"))
+    return top_scores.top_scores(vectors, vectors.where("vec_id % 100 = 0"), k=10)
+
+
+def document_filter_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five filters removes from every source, at every step of every order."""
+    return filter_audit.audit_filters(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
