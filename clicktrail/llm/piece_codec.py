@@ -12,6 +12,7 @@ import re
 import struct
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 from hashlib import sha256
 from itertools import chain
 
@@ -110,10 +111,11 @@ class PieceModel:
 class PieceCodec:
     """Encodes and decodes batches of texts as the model file asks.
 
-    Words repeat a lot, so each is encoded once and then remembered.
+    Words repeat a lot, so each is encoded once and then remembered, up to
+    ``remembered`` words of at most ``longest`` characters.
     """
 
-    def __init__(self, model: bytes, remembered: int = 300_000):
+    def __init__(self, model: bytes, remembered: int = 50_000, longest: int = 32):
         self.model = PieceModel.parse(model)
         self.tokenizer = self.model.tokenizer()
         self.charsmap = normalizers.Precompiled(self.model.charsmap) if self.model.charsmap else None
@@ -122,7 +124,7 @@ class PieceCodec:
         self.bytes_of = {i: spelled(p, kind) for i, (p, _, kind) in enumerate(self.model.pieces)}
         self.words = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+" if self.model.words_stand_alone() else "(?s).+")
         self.known: dict[str, list[int]] = {}
-        self.remembered = remembered
+        self.remembered, self.longest = remembered, longest
 
     def normalise(self, text: str) -> str:
         """The text as the pieces spell it: every space, and the start, marked."""
@@ -139,7 +141,11 @@ class PieceCodec:
             self.known.clear()
         new = list({w for words in split for w in words}.difference(self.known))
         self.known.update(zip(new, (e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False))))
-        return [list(chain.from_iterable(map(self.known.__getitem__, words))) for words in split]
+        ids = [list(chain.from_iterable(map(self.known.__getitem__, words))) for words in split]
+        for word in new:
+            if len(word) > self.longest:
+                del self.known[word]
+        return ids
 
     def decode(self, ids: list[list[int]]) -> list[str]:
         """The texts again, without the space that encoding put before them."""
@@ -153,6 +159,12 @@ class PieceCodec:
             return self.tokenizer.decode([i for i in ids if i not in self.silent], skip_special_tokens=False)
 
 
+@lru_cache(maxsize=1)
+def codec_of(model: bytes) -> PieceCodec:
+    """The codec of a model file, kept for the next task of the same Python worker."""
+    return PieceCodec(model)
+
+
 def encode_documents(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: str = "text", decoded: bool = False) -> DataFrame:
     """(doc_id, ids, n_tokens) for every whole text.
 
@@ -164,7 +176,7 @@ def encode_documents(docs: DataFrame, model_path: str, id_col: str = "doc_id", t
     shared = _model(docs, model_path)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = PieceCodec(shared.value)
+        codec = codec_of(shared.value)
         for batch in small_batches(batches, 64):
             ids = codec.encode(texts_of(batch))
             columns = {"doc_id": batch.column("doc_id"), "ids": pa.array(ids, pa.list_(pa.int32())), "n_tokens": pa.array(map(len, ids), pa.int32())}
@@ -182,7 +194,7 @@ def decode_documents(encoded: DataFrame, model_path: str, id_col: str = "doc_id"
     shared = _model(encoded, model_path)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = PieceCodec(shared.value)
+        codec = codec_of(shared.value)
         for batch in small_batches(batches):
             ids = batch.column("ids").to_pylist()
             texts = [t if i is not None else None for i, t in zip(ids, codec.decode([i or [] for i in ids]))]

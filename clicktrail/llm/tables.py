@@ -47,11 +47,18 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
-def small_batches(batches: Iterable[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of at most ``rows``, to bound what a task holds at once."""
+def small_batches(batches: Iterable[pa.RecordBatch], rows: int = 256, size: int = 2**21) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``rows`` and ``size`` bytes, to bound what a task holds at once. A longer row comes alone."""
     for batch in batches:
         for start in range(0, batch.num_rows, rows):
-            yield batch.slice(start, rows)
+            parts = [batch.slice(start, rows)]
+            while parts:
+                part = parts.pop()
+                if part.num_rows == 1 or part.nbytes <= size:
+                    yield part
+                else:
+                    half = part.num_rows // 2
+                    parts += [part.slice(half), part.slice(0, half)]
 
 
 def texts_of(batch: pa.RecordBatch, column: str = "text") -> list[str]:
