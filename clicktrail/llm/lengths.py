@@ -10,9 +10,11 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,20 +23,37 @@ from clicktrail.llm.tables import small_batches, texts_of
 #: How the vocabulary splits a text before merging bytes: contractions, words, numbers, signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_50k.tiktoken"
+#: White space so long that it isn't left to the pattern, which needs a stack as deep as it is long.
+LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
+
+
+def token_count(encoding: tiktoken.Encoding, text: str) -> int:
+    """Tokens of a whole text.
+
+    White space is one part to the pattern, but for its last character if a word
+    follows. So long white space can be counted by itself, with the same result.
+    """
+    n = start = 0
+    for space in LONG_SPACE.finditer(text):
+        end = space.end() - (space.end() < len(text))
+        n += len(encoding.encode_ordinary(text[start : space.start()])) + len(encoding._encode_single_piece(text[space.start() : end]))
+        start = end
+    return n + len(encoding.encode_ordinary(text[start:]))
 
 
 def encoded_lengths(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(doc_id, length): tokens of each whole text. Null and empty texts have 0."""
+    """(doc_id, length): tokens of each whole text.
+
+    Null and empty texts have 0. Repeated rows count each. An empty table gives no rows.
+    """
     with open(ranks_path, "rb") as f:
         ranks = {base64.b64decode(piece): int(rank) for piece, rank in (line.split() for line in f if line.strip())}
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def lengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import tiktoken
-
         encoding = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=shared.value, special_tokens={})
         for batch in small_batches(batches):
-            n = [len(encoding.encode_ordinary(t)) for t in texts_of(batch)]
+            n = [token_count(encoding, t) for t in texts_of(batch)]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(n, pa.int64())], ["doc_id", "length"])
 
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
@@ -46,7 +65,8 @@ def length_histogram(lengths: DataFrame) -> DataFrame:
 
     n_docs and n_tokens: of exactly this length. docs_over and tokens_over: of
     longer documents. tokens_kept: what stays if every document is cut here.
-    tokens_cut: what is lost. share_within: share of documents that fit.
+    tokens_cut: what is lost. share_within: share of documents that fit. Repeated
+    rows count each; no rows give an empty histogram.
     """
     over = Window.orderBy(F.col("length").desc()).rowsBetween(Window.unboundedPreceding, -1)
     everything = Window.partitionBy()

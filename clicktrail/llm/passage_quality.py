@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from clicktrail.llm.tables import labelled_sample, small_batches, texts_of
 
 PASSAGE_BYTES = 512
+#: Longer texts are encoded so many bytes at a time.
+BLOCK_BYTES = 2**20
 #: Characters that are a kind of their own or share one; other ASCII signs are kind 0.
 KINDS = (b" \t", b"\n\r", b"abcdefghijklmnopqrstuvwxyz", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b".", b",;:", b"!?", b"|", b"#*$%&<>", b"-_/", b"\"'()[]{}", b"@=+", bytes(range(128, 256)))
 N_KINDS = 16
@@ -31,12 +33,11 @@ for _kind, _members in enumerate(KINDS, 1):
     KIND_OF[list(_members)] = _kind
 
 
-def passages(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Features of every passage, and where each text's passages start.
+def passages(raws: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Features of every passage, and where the passages of each text, given as UTF-8, start.
 
     Every text has one passage at least; an empty text has one of zeros.
     """
-    raws = [t.encode() for t in texts]
     sizes = np.array([len(r) for r in raws], int)
     counts = np.maximum(1, -(-sizes // PASSAGE_BYTES))
     starts = np.cumsum(counts) - counts
@@ -59,10 +60,13 @@ class AttentionClassifier:
 
     weights: dict[str, np.ndarray]
 
-    def forward(self, x: np.ndarray, starts: np.ndarray) -> dict[str, np.ndarray]:
+    def encode(self, x: np.ndarray) -> np.ndarray:
+        return np.tanh(x @ self.weights["encode"])
+
+    def attend(self, h: np.ndarray, starts: np.ndarray) -> dict[str, np.ndarray]:
+        """All values on the way from encoded passages to the scores ``p`` of their texts."""
         w = self.weights
-        bag = np.repeat(np.arange(len(starts)), np.diff([*starts, len(x)]))
-        h = np.tanh(x @ w["encode"])
+        bag = np.repeat(np.arange(len(starts)), np.diff([*starts, len(h)]))
         v, g = np.tanh(h @ w["value"]), _sigmoid(h @ w["gate"])
         logit = (v * g) @ w["attend"]
         e = np.exp(logit - np.maximum.reduceat(logit, starts)[bag])
@@ -70,9 +74,18 @@ class AttentionClassifier:
         z = np.add.reduceat(a[:, None] * h, starts)
         return {"bag": bag, "h": h, "v": v, "g": g, "a": a, "z": z, "p": _sigmoid(z @ w["out"] + w["bias"])}
 
+    def forward(self, x: np.ndarray, starts: np.ndarray) -> dict[str, np.ndarray]:
+        return self.attend(self.encode(x), starts)
+
     def score(self, texts: list[str]) -> np.ndarray:
         """Probability that each text is good."""
-        return self.forward(*passages(texts))["p"] if texts else np.zeros(0)
+        if not texts:
+            return np.zeros(0)
+        raws = [t.encode() for t in texts]
+        if len(raws) > 1:
+            return self.forward(*passages(raws))["p"]
+        blocks = [raws[0][i : i + BLOCK_BYTES] for i in range(0, max(1, len(raws[0])), BLOCK_BYTES)]
+        return self.attend(np.concatenate([self.encode(passages([b])[0]) for b in blocks]), np.zeros(1, int))["p"]
 
     def gradients(self, x: np.ndarray, starts: np.ndarray, y: np.ndarray) -> dict[str, np.ndarray]:
         """Of the mean log loss."""
@@ -125,7 +138,7 @@ def train_classifier(docs: DataFrame, labels: DataFrame, sample_rows: int = 6000
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            x, starts = passages(texts_of(batch))
+            x, starts = passages([t.encode() for t in texts_of(batch)])
             bags = [b.astype(np.float16).tobytes() for b in np.split(x, starts[1:])]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("label"), pa.array(bags, pa.binary())], ["doc_id", "label", "bag"])
 
