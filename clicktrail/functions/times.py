@@ -6,6 +6,8 @@ depend on the session time zone.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -39,13 +41,11 @@ def utc_hour_start(micros: str | Column = "event_timestamp") -> Column:
     return F.timestamp_micros(hour * F.lit(MICROS_PER_HOUR))
 
 
+def as_date(value) -> dt.date | None:
+    """A date from 'YYYY-MM-DD', 'YYYYMMDD' or a ``datetime.date``; None stays None."""
+    return value if value is None or isinstance(value, dt.date) else dt.date.fromisoformat(str(value))
+
+
 def parse_day(value) -> Column:
-    """A date literal from 'YYYY-MM-DD', 'YYYYMMDD' or a ``datetime.date``."""
-    import datetime as _dt
-
-    if isinstance(value, _dt.date):
-        return F.lit(value)
-    text = str(value)
-    if len(text) == 8 and text.isdigit():
-        text = f"{text[:4]}-{text[4:6]}-{text[6:]}"
-    return F.lit(_dt.date.fromisoformat(text))
+    """The same as a literal."""
+    return F.lit(as_date(value))

@@ -306,15 +306,13 @@ def classification_report(spark: SparkSession, scored: DataFrame) -> DataFrame:
     return spark.createDataFrame(rows, "metric string, class_label string, value double")
 
 
-def model_summary(fitted: FittedModel) -> dict:
-    """Test size, positives, ROC AUC, class-1 F1 and accuracy of one model."""
-    scored = score(fitted).persist()
+def model_summary(kind: str, scored: DataFrame) -> dict:
+    """Test size, positives, ROC AUC, class-1 F1 and accuracy of one model, from the stored scores of its test users."""
     counts = confusion_counts(scored)
     auc = exact_roc_auc(scored)
-    scored.unpersist()
     values = {(m, c): v for m, c, v in report_values(counts, auc)}
     return {
-        "model": fitted.kind,
+        "model": kind,
         "test_rows": counts["tp"] + counts["fp"] + counts["tn"] + counts["fn"],
         "positive_rows": counts["tp"] + counts["fn"],
         "roc_auc": auc,

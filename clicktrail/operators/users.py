@@ -11,6 +11,8 @@ them.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,25 +37,31 @@ def event_order_key(site: SiteConfig = DEFAULT_SITE, *extra: Column) -> Column:
     return F.struct(F.col("event_timestamp"), not_start, F.col("event_name"), *extra)
 
 
+def touches(ev: DataFrame, by: Sequence[str] = (USER,), site: SiteConfig = DEFAULT_SITE) -> DataFrame:
+    """The earliest event of each ``by``, as ``touch``: its order, source and medium. The least of several touches is that of all."""
+    src = F.col("traffic_source.source")
+    med = F.col("traffic_source.medium")
+    earliest = F.min(F.struct(event_order_key(site, src, med).alias("k"), src.alias("source"), med.alias("medium")))
+    return with_user(ev).groupBy(*by).agg(earliest.alias("touch"))
+
+
+def touch_channels(found: DataFrame) -> DataFrame:
+    """Source, medium and channel group of each user's touch."""
+    return found.select(
+        USER,
+        F.col("touch.source").alias("source"),
+        F.col("touch.medium").alias("medium"),
+        channel_group(F.col("touch.source"), F.col("touch.medium")).alias("channel_group"),
+    )
+
+
 def first_touch(ev: DataFrame, site: SiteConfig = DEFAULT_SITE) -> DataFrame:
     """Source, medium and channel group of each user's earliest event of any name.
 
     The traffic source of that event is taken even when it is NULL. Ties: session
     start first, event name, then source and medium with NULL first.
     """
-    src = F.col("traffic_source.source")
-    med = F.col("traffic_source.medium")
-    picked = (
-        with_user(ev)
-        .groupBy(USER)
-        .agg(F.min(F.struct(event_order_key(site, src, med).alias("k"), src.alias("source"), med.alias("medium"))).alias("m"))
-    )
-    return picked.select(
-        USER,
-        F.col("m.source").alias("source"),
-        F.col("m.medium").alias("medium"),
-        channel_group(F.col("m.source"), F.col("m.medium")).alias("channel_group"),
-    )
+    return touch_channels(touches(ev, site=site))
 
 
 def landing_page(ev: DataFrame, site: SiteConfig = DEFAULT_SITE) -> DataFrame:

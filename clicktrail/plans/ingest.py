@@ -1,39 +1,30 @@
-"""Loading jobs: typed daily export tables and the incrementally merged user
-profile table.
+"""Loading jobs: typed daily export tables, and what is remembered of every user.
 
-Both write Parquet partitioned by ``shard_date`` with dynamic partition
-overwrite, so a rerun replaces exactly the shards it covers and leaves every
-other shard untouched. That makes every step idempotent: a job stopped half
-way is simply run again.
+All load whole daily shards into a ``ShardStore``: a rerun replaces exactly the
+shards it covers, also those that have become empty, and a job stopped half way
+has changed nothing and is simply run again.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktrail.config import DEFAULT_SITE, SiteConfig
 from clicktrail.functions.params import event_param
-from clicktrail.functions.times import event_ts, parse_day
+from clicktrail.functions.times import as_date, event_ts
 from clicktrail.operators.users import USER, event_order_key, with_user
-from clicktrail.sources.ga_export import EVENT_COLUMNS, read_events, scan_date_range
+from clicktrail.session import work_path
+from clicktrail.sources.ga_export import EVENT_COLUMNS, EVENT_SCHEMA, read_events, scan_date_range
+from clicktrail.sources.shard_store import NO_DAY, History, ShardStore, within
+from clicktrail.sources.stored import shard_versions
 
 REQUIRED = ("shard_date", "event_timestamp", "event_name")
 
 
-def overwrite_shards(df: DataFrame, path: str, partition_col: str = "shard_date") -> None:
-    """Write ``df`` partitioned by ``partition_col``, replacing only the
-    partitions present in ``df``."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(path)
-    )
-
-
 def validate_export(ev: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(valid rows with ``event_ts`` added, quarantined rows with a reason).
 
@@ -50,90 +41,113 @@ def validate_export(ev: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
-def ingest_daily_export(
-    spark: SparkSession, source: str, table: str, quarantine: str, start=None, end=None
-) -> DataFrame:
-    """Load export shards start..end into ``table`` (partitioned by shard date).
+def ingest_daily_export(spark: SparkSession, source: str, store: str, start=None, end=None) -> DataFrame:
+    """Load export shards start..end into the tables ``events`` and ``quarantine`` of a store.
 
-    Returns the loaded shards as read back from the table.
+    Returns the loaded shards as read back.
     """
-    ev = scan_date_range(read_events(spark, source), start, end)
-    good, bad = validate_export(ev)
-    overwrite_shards(good, table)
-    overwrite_shards(bad, quarantine)
-    loaded = spark.read.parquet(table)
-    return scan_date_range(loaded, start, end).select(*EVENT_COLUMNS, "event_ts")
+    good, bad = validate_export(scan_date_range(read_events(spark, source), start, end))
+    tables = ShardStore(spark, store)
+    tables.replace({"events": good, "quarantine": bad}, within(as_date(start), as_date(end)))
+    return scan_date_range(tables.read("events", good.schema), start, end)
 
 
-# ---------------------------------------------------------------- user profiles
+# ---------------------------------------------------------------- first seen
+
+
+def _users_of_shards(ev: DataFrame) -> DataFrame:
+    return with_user(ev).select("shard_date", USER).distinct().withColumn("first_shard", F.col("shard_date"))
+
 
-def shard_partials(ev: DataFrame, site: SiteConfig = DEFAULT_SITE) -> tuple[DataFrame, DataFrame]:
-    """Per (user, shard) aggregates and distinct (user, shard, session id) rows.
+FIRST_SEEN = History("first_seen", _users_of_shards, lambda rows: rows.groupBy(USER).agg(F.min("first_shard").alias("first_shard")))
 
-    Sessions are kept as distinct ids rather than counts because one session
-    can span two shards. Rows without an id are kept as NULL, which counts as no
-    session but lets a shard that has lost its ids replace its earlier rows.
+
+def first_seen_users(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
+    """(user_pseudo_id, first_shard) of everyone in the export at ``source``.
+
+    The table is kept in ``store``, by default one for this source in the session's
+    shared folder. Only shards that are new or changed since are read. An export
+    without a folder for each day is read as a whole when it has changed.
     """
-    rows = with_user(ev)
-    src = F.col("traffic_source.source")
-    med = F.col("traffic_source.medium")
-    is_signup = F.col("event_name") == F.lit(site.signup_event)
-    partial = rows.groupBy(USER, "shard_date").agg(
-        F.min("event_timestamp").alias("first_micros"),
-        F.max("event_timestamp").alias("last_micros"),
-        F.count(F.lit(1)).alias("events"),
-        F.min(F.struct(event_order_key(site, src, med).alias("k"), src.alias("source"), med.alias("medium"))).alias("touch"),
-        F.min(F.when(is_signup, F.col("event_timestamp"))).alias("signup_micros"),
-    )
-    sessions = (
-        rows.select(USER, "shard_date", event_param("ga_session_id", "int").alias("ga_session_id"))
-        .distinct()
-    )
-    return partial, sessions
-
-
-def merge_shards(
-    spark: SparkSession,
-    ev: DataFrame,
-    shards: Sequence | None,
-    base: str,
-    site: SiteConfig = DEFAULT_SITE,
-) -> DataFrame:
-    """Merge the given shards (all when None) into the profile table under ``base``.
-
-    Each shard's partial aggregates replace that shard's earlier contribution
-    (dynamic partition overwrite), then the profile is rebuilt from all
-    partials, which are far smaller than the events. Merging in any order, one
-    shard at a time or all at once, gives the same table.
+    tables = ShardStore(spark, store or work_path(spark, "first_seen", sha256(source.encode()).hexdigest()[:32], fresh=False))
+    versions = {d: v for d, v in shard_versions(spark, source).items() if d != NO_DAY}
+    known = tables.days(FIRST_SEEN.table)
+    by_day = "" not in versions
+    changed = {d for d in versions.keys() | known.keys() if versions.get(d) != known.get(d)} if by_day else set(known.values()) != set(versions.values())
+    if changed:
+        ev = read_events(spark, source)
+        days = {as_date(d) for d in changed} if by_day else set()
+        tables.replace(
+            {FIRST_SEEN.table: FIRST_SEEN.summarise(ev.where(F.col("shard_date").isin(*days)) if by_day else ev)},
+            days.__contains__ if by_day else within(),
+            versions,
+        )
+        tables.close_shards(FIRST_SEEN, EVENT_SCHEMA)
+    return tables.history(FIRST_SEEN, EVENT_SCHEMA)
+
+
+def users_seen_before(spark: SparkSession, source: str, start, store: str | None = None) -> DataFrame:
+    """Ids of the users with an event in a shard before ``start``."""
+    return first_seen_users(spark, source, store).where(F.col("first_shard") < F.lit(as_date(start))).select(USER)
+
+
+# ---------------------------------------------------------------- user profiles
+
+
+def _profile_history(site: SiteConfig) -> History:
+    """What a profile needs of each shard, and of many."""
+    src, med = F.col("traffic_source.source"), F.col("traffic_source.medium")
+
+    def summarise(ev: DataFrame) -> DataFrame:
+        return with_user(ev).groupBy(USER, "shard_date").agg(
+            F.min("event_timestamp").alias("first_micros"),
+            F.max("event_timestamp").alias("last_micros"),
+            F.min("shard_date").alias("first_shard"),
+            F.max("shard_date").alias("last_shard"),
+            F.count(F.lit(1)).alias("events"),
+            F.min(F.struct(event_order_key(site, src, med).alias("k"), src.alias("source"), med.alias("medium"))).alias("touch"),
+            F.min(F.when(F.col("event_name") == F.lit(site.signup_event), F.col("event_timestamp"))).alias("signup_micros"),
+        )
+
+    def combine(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(USER).agg(
+            *(F.min(c).alias(c) for c in ("first_micros", "first_shard", "touch", "signup_micros")),
+            *(F.max(c).alias(c) for c in ("last_micros", "last_shard")),
+            F.sum("events").alias("events"),
+        )
+
+    return History("profiles", summarise, combine)
+
+
+def _session_ids(ev: DataFrame) -> DataFrame:
+    return with_user(ev).select("shard_date", USER, event_param("ga_session_id", "int").alias("ga_session_id")).distinct()
+
+
+#: Sessions are kept as distinct ids and not as counts, because a session can span two shards.
+SESSIONS = History("sessions", _session_ids, lambda rows: rows.distinct())
+
+
+def merge_shards(spark: SparkSession, ev: DataFrame, shards: Sequence | None, store: str, site: SiteConfig = DEFAULT_SITE) -> DataFrame:
+    """Merge the given shards (all when None) into the profiles of a store, and return the profiles.
+
+    Each shard's partial values replace that shard's earlier ones. Merging in any
+    order, one shard at a time or all at once, gives the same profiles.
     """
-    if shards is not None:
-        days = [parse_day(s) for s in shards]
-        cond = None
-        for d in days:
-            c = F.col("shard_date") == d
-            cond = c if cond is None else cond | c
-        ev = ev.where(cond) if cond is not None else ev.limit(0)
-    partial, sessions = shard_partials(ev, site)
-    overwrite_shards(partial, f"{base}/partials")
-    overwrite_shards(sessions, f"{base}/sessions")
-    return rebuild_profiles(spark, base)
-
-
-def rebuild_profiles(spark: SparkSession, base: str) -> DataFrame:
-    """Combine all partials into one profile row per user and write it."""
-    partial = spark.read.parquet(f"{base}/partials")
-    sessions = spark.read.parquet(f"{base}/sessions")
-    per_user = partial.groupBy(USER).agg(
-        F.min("first_micros").alias("first_micros"),
-        F.max("last_micros").alias("last_micros"),
-        F.min("shard_date").alias("first_shard"),
-        F.max("shard_date").alias("last_shard"),
-        F.sum("events").cast("bigint").alias("events"),
-        F.min("touch").alias("touch"),
-        F.min("signup_micros").alias("signup_micros"),
-    )
-    n_sessions = sessions.groupBy(USER).agg(F.count_distinct("ga_session_id").alias("sessions"))
-    profiles = per_user.join(n_sessions, USER, "left").select(
+    days = None if shards is None else {as_date(s) for s in shards}
+    if days is not None:
+        ev = ev.where(F.col("shard_date").isin(*days))
+    tables, histories = ShardStore(spark, store), (_profile_history(site), SESSIONS)
+    tables.replace({h.table: h.summarise(ev) for h in histories}, within() if days is None else days.__contains__)
+    for h in histories:
+        tables.close_shards(h, EVENT_SCHEMA)
+    return user_profiles(spark, store, site)
+
+
+def user_profiles(spark: SparkSession, store: str, site: SiteConfig = DEFAULT_SITE) -> DataFrame:
+    """One profile row per user, from the snapshot of closed shards and the shards since."""
+    tables = ShardStore(spark, store)
+    n_sessions = tables.history(SESSIONS, EVENT_SCHEMA).groupBy(USER).agg(F.count("ga_session_id").alias("sessions"))
+    return tables.history(_profile_history(site), EVENT_SCHEMA).join(n_sessions, USER, "left").select(
         USER,
         event_ts("first_micros").alias("first_ts"),
         event_ts("last_micros").alias("last_ts"),
@@ -146,15 +160,3 @@ def rebuild_profiles(spark: SparkSession, base: str) -> DataFrame:
         F.col("signup_micros").isNotNull().alias("signed_up"),
         event_ts("signup_micros").alias("first_signup_ts"),
     )
-    profiles.write.mode("overwrite").parquet(f"{base}/profiles")
-    return spark.read.parquet(f"{base}/profiles")
-
-
-__all__ = [
-    "ingest_daily_export",
-    "merge_shards",
-    "overwrite_shards",
-    "rebuild_profiles",
-    "shard_partials",
-    "validate_export",
-]

@@ -9,6 +9,8 @@ session's shared folder (``spark.checkpoint.dir``) and return the written copy.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,6 +30,7 @@ from clicktrail.operators import (
     users,
 )
 from clicktrail.plans.charts import export_chart
+from clicktrail.plans.ingest import ingest_daily_export, merge_shards, users_seen_before
 from clicktrail.plans.scoring import score_new_users, train_and_store
 from clicktrail.session import work_path
 from clicktrail.sources import files
@@ -38,6 +41,11 @@ from clicktrail.sources.ga_export import (
     scan_date_range,
     table_path,
 )
+from clicktrail.sources.stored import stored_once
+
+
+#: What the sign-up features are made for when nothing else is asked.
+DEFAULT_FEATURES = (FEATURE_START, FEATURE_END, DEFAULT_SITE)
 
 
 def events(spark: SparkSession, data_dir: str, table: str = "ga_events") -> DataFrame:
@@ -225,7 +233,8 @@ def signup_session_distribution(spark, data_dir, site=DEFAULT_SITE):
 
 def new_users_in_range(spark, data_dir, start=FEATURE_START, end=FEATURE_END):
     """Users whose first event falls in the shard range."""
-    return users.new_users_in_range(events(spark, data_dir), start, end)
+    known = users_seen_before(spark, table_path(data_dir, "ga_events"), start)
+    return users.new_users_in_range(events(spark, data_dir), start, end, known)
 
 
 def pre_signup_events(spark, data_dir, start=None, end=None, site=DEFAULT_SITE):
@@ -314,10 +323,14 @@ def review_ingest(spark, data_dir, output: str | None = None):
 def feature_table(spark, data_dir, start=FEATURE_START, end=FEATURE_END, output: str | None = None,
                   site: SiteConfig = DEFAULT_SITE):
     """Per-user sign-up features as a written table, so that later steps don't
-    aggregate the events again."""
-    path = output or work_path(spark, "feature_table")
-    files.write_parquet(features.signup_features(events(spark, data_dir), start, end, site=site), path)
-    return spark.read.parquet(path)
+    aggregate the events again. Without ``output`` one that was written before for
+    the same range, site and source files is read again."""
+    source = table_path(data_dir, "ga_events")
+    build = lambda: features.signup_features(events(spark, data_dir), start, end, users_seen_before(spark, source, start), site)
+    if output is None:
+        return stored_once(spark, "feature_table", source, (str(start), str(end), site), build)
+    files.write_parquet(build(), output)
+    return spark.read.parquet(output)
 
 
 def signup_features(spark, data_dir, start=FEATURE_START, end=FEATURE_END, output: str | None = None,
@@ -383,10 +396,11 @@ def approx_engagement_quantiles(spark, data_dir):
 
 def signup_feature_encoding(spark, data_dir, output: str | None = None):
     """Encoded feature table: scaled numerics and category indicators."""
-    encoded, _ = preprocess.signup_feature_encoding(feature_table(spark, data_dir))
-    path = output or work_path(spark, "signup_encoding")
-    files.write_parquet(encoded, path)
-    return spark.read.parquet(path)
+    build = lambda: preprocess.signup_feature_encoding(feature_table(spark, data_dir))[0]
+    if output is None:
+        return stored_once(spark, "signup_encoding", table_path(data_dir, "ga_events"), DEFAULT_FEATURES, build)
+    files.write_parquet(build(), output)
+    return spark.read.parquet(output)
 
 
 def signup_test_split(spark, data_dir, seed: int = 42):
@@ -402,9 +416,14 @@ def fitted_model(spark, data_dir, kind: str, **params) -> models.FittedModel:
     return models.fit_signup_model(signup_feature_encoding(spark, data_dir), kind, **params)
 
 
+def model_scores(spark, data_dir, kind: str) -> DataFrame:
+    """Scores of a model's test users, stored with the first question about them."""
+    build = lambda: models.score(fitted_model(spark, data_dir, kind))
+    return stored_once(spark, "model_scores", table_path(data_dir, "ga_events"), (kind, *DEFAULT_FEATURES), build)
+
+
 def _report(spark, data_dir, kind):
-    fitted = fitted_model(spark, data_dir, kind)
-    return models.classification_report(spark, models.score(fitted))
+    return models.classification_report(spark, model_scores(spark, data_dir, kind))
 
 
 def signup_logistic_report(spark, data_dir):
@@ -420,7 +439,7 @@ def signup_forest_report(spark, data_dir):
 
 
 def signup_test_scores(spark, data_dir):
-    return models.score(fitted_model(spark, data_dir, "logistic"))
+    return model_scores(spark, data_dir, "logistic")
 
 
 def signup_confusion_matrix(spark, data_dir):
@@ -452,12 +471,8 @@ def logistic_partial_dependence(spark, data_dir):
 
 
 def _scores_of_all_models(spark, data_dir):
-    encoded = signup_feature_encoding(spark, data_dir)
-    path = work_path(spark, "test_scores")
-    for kind in models.SPLIT_SEED:
-        scored = models.score(models.fit_signup_model(encoded, kind))
-        files.write_parquet(scored, f"{path}/model={kind}")
-    return spark.read.parquet(path)
+    scored = [model_scores(spark, data_dir, kind).withColumn("model", F.lit(kind)) for kind in models.SPLIT_SEED]
+    return reduce(DataFrame.unionByName, scored)
 
 
 def signup_roc_curve(spark, data_dir):
@@ -492,8 +507,7 @@ def tree_node_table(spark, data_dir, max_depth: int = 5):
 
 
 def signup_model_comparison(spark, data_dir):
-    encoded = signup_feature_encoding(spark, data_dir)
-    rows = [models.model_summary(models.fit_signup_model(encoded, kind)) for kind in ("logistic", "tree", "forest")]
+    rows = [models.model_summary(kind, model_scores(spark, data_dir, kind)) for kind in ("logistic", "tree", "forest")]
     return spark.createDataFrame(
         [(r["model"], r["test_rows"], r["positive_rows"], r["roc_auc"], r["f1_signed_up"], r["accuracy"]) for r in rows],
         "model string, test_rows bigint, positive_rows bigint, roc_auc double, f1_signed_up double, accuracy double",
@@ -503,20 +517,13 @@ def signup_model_comparison(spark, data_dir):
 # ---------------------------------------------------------------- loading and requests
 
 
-def daily_export_ingest(spark, data_dir, start=None, end=None, table: str | None = None):
+def daily_export_ingest(spark, data_dir, start=None, end=None, store: str | None = None):
     """Typed event table partitioned by shard date; reruns replace their shards."""
-    from clicktrail.plans.ingest import ingest_daily_export
-
-    base = work_path(spark, "event_table")
-    return ingest_daily_export(
-        spark, table_path(data_dir, "ga_events"), table or f"{base}/events", f"{base}/quarantine", start, end
-    )
+    return ingest_daily_export(spark, table_path(data_dir, "ga_events"), store or work_path(spark, "event_table"), start, end)
 
 
 def user_profile_upsert(spark, data_dir, base: str | None = None, shards=None):
     """One profile row per user, merged shard by shard into a user table."""
-    from clicktrail.plans.ingest import merge_shards
-
     return merge_shards(spark, events(spark, data_dir), shards, base or work_path(spark, "user_profiles"))
 
 

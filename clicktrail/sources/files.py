@@ -49,6 +49,17 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     return path
 
 
+def overwrite_shards(df: DataFrame, path: str, partition_col: str = "shard_date") -> None:
+    """Write ``df`` partitioned by ``partition_col``, replacing only the
+    partitions present in ``df``."""
+    (
+        df.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(partition_col)
+        .parquet(path)
+    )
+
+
 def read_lines(spark: SparkSession, path: str, column: str = "tags") -> DataFrame:
     """One row per line of text files, in a column named ``column``; only a line feed ends a line."""
     return spark.read.option("lineSep", "\n").text(path).withColumnRenamed("value", column)

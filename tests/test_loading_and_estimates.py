@@ -24,6 +24,7 @@ from clicktrail.operators.preprocess import split_rows
 from clicktrail.plans import jobs
 from clicktrail.plans.ingest import ingest_daily_export, merge_shards
 from clicktrail.sources.ga_export import EVENT_COLUMNS, read_events, table_path
+from clicktrail.sources.shard_store import ShardStore
 from tests.sql_compare import rows_of_spark
 
 
@@ -37,15 +38,15 @@ def _close(approx, exact, rel=0.05, abs_=2):
 def test_ingest_round_trip_and_rerun(spark, data_root):
     src = table_path(os.path.join(data_root, "odd"), "ga_events")
     base = tempfile.mkdtemp(prefix="ingest-")
-    table, quarantine = os.path.join(base, "events"), os.path.join(base, "quarantine")
+    table = lambda: ShardStore(spark, base).read("events", source.schema)
     source = read_events(spark, src)
-    loaded = ingest_daily_export(spark, src, table, quarantine)
+    loaded = ingest_daily_export(spark, src, base)
     assert rows_of_spark(loaded.select(*EVENT_COLUMNS)) == rows_of_spark(source.select(*EVENT_COLUMNS))
-    before = rows_of_spark(spark.read.parquet(table).select(*EVENT_COLUMNS))
+    before = rows_of_spark(table().select(*EVENT_COLUMNS))
     day = source.agg(F.min("shard_date")).first()[0]
-    again = ingest_daily_export(spark, src, table, quarantine, start=day, end=day)
+    again = ingest_daily_export(spark, src, base, start=day, end=day)
     assert again.count() == source.where(F.col("shard_date") == F.lit(day)).count()
-    assert rows_of_spark(spark.read.parquet(table).select(*EVENT_COLUMNS)) == before
+    assert rows_of_spark(table().select(*EVENT_COLUMNS)) == before
 
 
 def test_profiles_do_not_depend_on_merge_order(spark, data_root):
