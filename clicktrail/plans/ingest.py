@@ -20,7 +20,7 @@ from clicktrail.operators.users import USER, event_order_key, with_user
 from clicktrail.session import work_path
 from clicktrail.sources.ga_export import EVENT_COLUMNS, EVENT_SCHEMA, read_events, scan_date_range
 from clicktrail.sources.shard_store import NO_DAY, History, ShardStore, within
-from clicktrail.sources.stored import shard_versions
+from clicktrail.sources.stored import shard_versions, stored_once
 
 REQUIRED = ("shard_date", "event_timestamp", "event_name")
 
@@ -67,21 +67,17 @@ def first_seen_users(spark: SparkSession, source: str, store: str | None = None)
 
     The table is kept in ``store``, by default one for this source in the session's
     shared folder. Only shards that are new or changed since are read. An export
-    without a folder for each day is read as a whole when it has changed.
+    without a folder for each day has one table, made anew when its files change.
     """
-    tables = ShardStore(spark, store or work_path(spark, "first_seen", sha256(source.encode()).hexdigest()[:32], fresh=False))
     versions = {d: v for d, v in shard_versions(spark, source).items() if d != NO_DAY}
+    ev = read_events(spark, source)
+    if "" in versions:
+        return stored_once(spark, FIRST_SEEN.table, source, "all shards", lambda: FIRST_SEEN.combine(FIRST_SEEN.summarise(ev)))
+    tables = ShardStore(spark, store or work_path(spark, "first_seen_by_day", sha256(source.encode()).hexdigest()[:32], fresh=False))
     known = tables.days(FIRST_SEEN.table)
-    by_day = "" not in versions
-    changed = {d for d in versions.keys() | known.keys() if versions.get(d) != known.get(d)} if by_day else set(known.values()) != set(versions.values())
+    changed = {as_date(d) for d in versions.keys() | known.keys() if versions.get(d) != known.get(d)}
     if changed:
-        ev = read_events(spark, source)
-        days = {as_date(d) for d in changed} if by_day else set()
-        tables.replace(
-            {FIRST_SEEN.table: FIRST_SEEN.summarise(ev.where(F.col("shard_date").isin(*days)) if by_day else ev)},
-            days.__contains__ if by_day else within(),
-            versions,
-        )
+        tables.replace({FIRST_SEEN.table: FIRST_SEEN.summarise(ev.where(F.col("shard_date").isin(*changed)))}, changed.__contains__, versions)
         tables.close_shards(FIRST_SEEN, EVENT_SCHEMA)
     return tables.history(FIRST_SEEN, EVENT_SCHEMA)
 
@@ -138,8 +134,9 @@ def merge_shards(spark: SparkSession, ev: DataFrame, shards: Sequence | None, st
         ev = ev.where(F.col("shard_date").isin(*days))
     tables, histories = ShardStore(spark, store), (_profile_history(site), SESSIONS)
     tables.replace({h.table: h.summarise(ev) for h in histories}, within() if days is None else days.__contains__)
-    for h in histories:
-        tables.close_shards(h, EVENT_SCHEMA)
+    if days is not None:  # day by day, closed shards are taken together now and then
+        for h in histories:
+            tables.close_shards(h, EVENT_SCHEMA)
     return user_profiles(spark, store, site)
 
 

@@ -79,7 +79,7 @@ class ShardStore:
 
         Each has a ``shard_date``; ``covered`` is asked with None for rows that lack
         it, and rows of other days aren't taken. ``versions`` are those of the source's
-        shards, by day or for all under '', to tell later which have changed.
+        shards, to tell later which have changed.
         """
         manifest, load, versions = self.manifest(), uuid.uuid4().hex, versions or {}
         day = lambda text: None if text == NO_DAY else dt.date.fromisoformat(text)
@@ -87,9 +87,9 @@ class ShardStore:
             folder = f"{self.path}/{name}/load={load}"
             rows.write.partitionBy(SHARD).parquet(folder)
             written = {n.removeprefix(f"{SHARD}="): load for n in self._names(folder) if n.startswith(f"{SHARD}=")}
-            found = {d: None for d in versions if d} | written
+            found = dict.fromkeys(versions) | written
             kept = {d: entry for d, entry in manifest["shards"].get(name, {}).items() if not covered(day(d))}
-            manifest["shards"][name] = kept | {d: {"load": found[d], "version": versions.get(d, versions.get(""))} for d in found if covered(day(d))}
+            manifest["shards"][name] = kept | {d: {"load": found[d], "version": versions.get(d)} for d in found if covered(day(d))}
         self._switch(manifest)
 
     def days(self, table: str) -> dict[str, str | None]:

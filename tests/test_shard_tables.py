@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clicktrail.operators.features import signup_features
-from clicktrail.plans.ingest import FIRST_SEEN, first_seen_users, ingest_daily_export, merge_shards, user_profiles, users_seen_before
+from clicktrail.plans.ingest import first_seen_users, ingest_daily_export, merge_shards, user_profiles, users_seen_before
 from clicktrail.sources.ga_export import EVENT_SCHEMA
 from clicktrail.sources.shard_store import ShardStore, within
 from clicktrail.sources.stored import stored_once
@@ -150,9 +150,8 @@ def test_a_stored_table_is_read_again_until_its_source_changes(spark, export):
 
 
 def test_an_export_in_one_file_is_read_again_when_it_changes(spark, tmp_path):
-    path, store = str(tmp_path / "one.parquet"), str(tmp_path / "seen")
+    path = str(tmp_path / "one.parquet")
     events_df(spark, visits(a=[1, 2])).write.parquet(path)
-    assert users_seen_before(spark, path, "2024-01-02", store).count() == 1
+    assert users_seen_before(spark, path, "2024-01-02").count() == 1
     events_df(spark, visits(a=[2], b=[2])).write.mode("overwrite").parquet(path)
-    assert {tuple(r) for r in first_seen_users(spark, path, store).collect()} == {("a", day(2)), ("b", day(2))}
-    assert set(ShardStore(spark, store).days(FIRST_SEEN.table)) == {"2024-01-02"}
+    assert {tuple(r) for r in first_seen_users(spark, path).collect()} == {("a", day(2)), ("b", day(2))}
