@@ -6,7 +6,7 @@ and at least one part, or set of parts, holds the same elements of both. A hash
 of each is a signature, and similar sets share one.
 
 - The allowed difference depends on size, so signatures are made per band of
-  sizes. A set near the upper end of its band signs for the next one too.
+  sizes. A set also signs for each higher band in which a similar set may lie.
 - Parts with few elements or none agree by chance. There are spare parts, so two similar
   sets agree on more parts than are spare, and each set leaves out as many: those with
   the fewest elements. The largest part that two similar sets agree on is then kept by both.
@@ -78,11 +78,12 @@ def signatures(elements: np.ndarray, percent: int) -> np.ndarray:
     size = len(elements)
     if not size:
         return elements
-    starts = size_bands(size)
+    starts = size_bands(size * 100 // percent)
     band = int(np.searchsorted(starts, size, side="right")) - 1
     totals = np.concatenate([[np.uint64(0)], np.cumsum(mixed(elements))])
     found = []
-    for b in (band, band + 1) if 100 * size >= percent * starts[band + 1] else (band,):
+    highest = int(np.searchsorted(starts, size * 100 // percent, side="right")) - 1
+    for b in range(band, highest + 1):
         most = int((100 - percent) * 2 * (starts[b + 1] - 1) // (100 + percent))  # elements in one of two similar sets only
         # Few differences: groups of three parts, of which one may differ, and two make a signature.
         inner = 3 if 0 < most <= 8 else 1

@@ -69,7 +69,7 @@ def test_near_copies(docs, texts, words, percent):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(root))
 
 
-@pytest.mark.parametrize("percent", [80, 90])
+@pytest.mark.parametrize("percent", [50, 60, 70, 80, 90])
 def test_similar_sets_share_a_signature(percent):
     rng = np.random.default_rng(1)
     pairs = 0
