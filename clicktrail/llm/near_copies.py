@@ -243,6 +243,7 @@ def _compare(rows: DataFrame, sets: DataFrame, members: DataFrame, words: int, p
                 known[name] = found
         names = np.array(sorted(known), np.int64)
         root = linked([known[n] for n in names.tolist()], percent) if len(names) else names
+        pa.default_memory_pool().release_unused()
         return pa.table({"a": names[root != np.arange(len(names))], "b": names[root[root != np.arange(len(names))]]})
 
     return texts.groupBy("task").applyInArrow(compare, "a long, b long")

@@ -48,7 +48,11 @@ def word_count(text: Column) -> Column:
 
 
 def small_batches(batches: Iterable[pa.RecordBatch], rows: int = 256, size: int = 2**21) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of at most ``rows`` and ``size`` bytes, to bound what a task holds at once. A longer row comes alone."""
+    """The same rows in batches of at most ``rows`` and ``size`` bytes, to bound what a task holds at once. A longer row comes alone.
+
+    Memory that Arrow no longer uses goes back to the system after each batch, as
+    the Python worker lives on for other tasks.
+    """
     for batch in batches:
         for start in range(0, batch.num_rows, rows):
             parts = [batch.slice(start, rows)]
@@ -59,6 +63,8 @@ def small_batches(batches: Iterable[pa.RecordBatch], rows: int = 256, size: int
                 else:
                     half = part.num_rows // 2
                     parts += [part.slice(half), part.slice(0, half)]
+        batch = part = None
+        pa.default_memory_pool().release_unused()
 
 
 def texts_of(batch: pa.RecordBatch, column: str = "text") -> list[str]:
