@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicktrail.llm.tables import perhaps_among, word_count, written
+from clicktrail.llm.tables import WORD, word_count, written
 
 #: Slices of a source's random order, so that running sums of a large source are spread over tasks.
 SLICES = 1024
@@ -49,19 +49,25 @@ def source_targets(totals: DataFrame, weights: tuple[int, ...], max_epochs: int,
     )
 
 
-def mix(
-    docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), max_epochs: int = 3, share: float = 1.0, seed: int = 11,
-    id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
-) -> DataFrame:
+def mix(docs: DataFrame, **settings) -> DataFrame:
     """How many words of each document the mix takes.
 
     One row per document: doc_id, size (words), source_size, target (words wanted
-    of its source) and taken (words taken, repetitions counted).
+    of its source) and taken (words taken, repetitions counted). The settings are
+    those of ``mix_by_turn``.
     """
+    return mix_by_turn(docs, **settings).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def mix_by_turn(
+    docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), max_epochs: int = 3, share: float = 1.0, seed: int = 11,
+    id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+) -> DataFrame:
+    """``mix`` with each document's source and its turn, by which a source's documents are taken."""
     sizes = written(
         docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"))
-        .withColumn("turn", F.xxhash64("doc_id", F.lit(seed)))
-        .withColumn("slice", F.shiftrightunsigned("turn", 54))
+        .withColumn("turn", _turn("doc_id", seed))
+        .withColumn("slice", F.shiftrightunsigned("turn", 53))
     )
     slices = sizes.groupBy("source", "slice").agg(F.sum("size").alias("slice_size"))
     targets = source_targets(slices.groupBy("source").agg(F.sum("slice_size").alias("source_size")), weights, max_epochs, share)
@@ -74,21 +80,34 @@ def mix(
     rows = sizes.withColumn("ahead", F.coalesce(F.sum("size").over(in_slice), F.lit(0)))
     extra = F.greatest(F.lit(0), F.least("size", F.col("more") - F.col("ahead")))
     return _by_source(rows, plan, "source", "slice").select(
-        "doc_id", "size", "source_size", "target", (F.col("epochs") * F.col("size") + extra).cast("long").alias("taken")
+        "source", "turn", "doc_id", "size", "source_size", "target", (F.col("epochs") * F.col("size") + extra).cast("long").alias("taken")
     )
 
 
-def mixed_documents(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id", **settings) -> DataFrame:
+def mixed_documents(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id", source_col: str = "source", seed: int = 11, **settings) -> DataFrame:
     """The mix itself: each document as often as it is taken, with all its columns.
 
     A document that ``mix`` takes in part comes whole or not at all, whichever is
     nearer to the target of its source. Rows that repeat an id are taken alike.
+
+    All documents of a source come equally often, but for one more of those up to
+    some turn. So texts are joined with a row for each source, and not by document.
     """
-    taken = mix(docs, text_col=text_col, id_col=id_col, **settings).groupBy("doc_id").agg(F.max("size").alias("size"), F.max("taken").alias("taken"))
-    taken = written(taken.where("2 * taken >= size and size > 0").select(F.round(F.col("taken") / F.col("size")).cast("int").alias("_mix_copies"), F.col("doc_id").alias("_mix_id")))
-    docs = perhaps_among(docs, id_col, taken, "_mix_id")
-    out = docs.join(taken, docs[id_col].eqNullSafe(F.col("_mix_id")))
-    return out.withColumn("_mix_copy", F.explode(F.sequence(F.lit(1), "_mix_copies"))).select(*docs.columns)
+    taken = mix_by_turn(docs, text_col=text_col, id_col=id_col, source_col=source_col, seed=seed, **settings).where("size > 0")
+    taken = written(taken.select("source", "turn", F.round(F.col("taken") / F.col("size")).cast("int").alias("copies")))
+    least = taken.groupBy("source").agg(F.min("copies").alias("_mix_least"))
+    last = _by_source(taken, least, "source").where("copies > _mix_least").groupBy("source").agg(F.max("turn").alias("_mix_last"))
+    last = last.select(F.col("source").alias("_mix_other"), "_mix_last")
+    plan = least.join(last, F.col("source").eqNullSafe(F.col("_mix_other")), "left").select(F.col("source").alias("_mix_source"), "_mix_least", "_mix_last")
+    chosen = docs.where(F.col(text_col).rlike(WORD)).join(written(plan), docs[source_col].eqNullSafe(F.col("_mix_source")))
+    one_more = F.coalesce(_turn(id_col, seed) <= F.col("_mix_last"), F.lit(False)).cast("int")
+    copies = F.sequence(F.lit(0), F.col("_mix_least") + one_more)  # one too many, as a sequence can't be empty
+    return chosen.withColumn("_mix_copy", F.explode(copies)).where("_mix_copy > 0").select(*docs.columns)
+
+
+def _turn(id_col: str, seed: int) -> Column:
+    """The place of a document in the random order of its source."""
+    return F.shiftrightunsigned(F.xxhash64(id_col, F.lit(seed)), 1)
 
 
 def _by_source(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:
