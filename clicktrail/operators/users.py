@@ -12,6 +12,7 @@ them.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -115,15 +116,24 @@ def first_signup_micros(ev: DataFrame, site: SiteConfig = DEFAULT_SITE) -> DataF
     )
 
 
-def attach(rows: DataFrame, values: DataFrame, keys: list[str], how: str = "left", shares: int = 32) -> DataFrame:
+def busy_values(rows: DataFrame, column: str, least: float) -> list:
+    """Values that hold more than ``least`` of the rows, at most 1 / ``least`` of them, from a sketch of the column."""
+    found, n = rows.agg(F.expr(f"approx_top_k({column}, {ceil(1 / least)}, 10000)"), F.count(F.lit(1))).first()
+    return [r["item"] for r in found if r["item"] is not None and r["count"] > least * n]
+
+
+def attach(rows: DataFrame, values: DataFrame, keys: list[str], how: str = "left", shares: int = 32, busy: float = 0.005) -> DataFrame:
     """Join event rows with a table that has one row per ``keys``.
 
-    The rows of a key are split into ``shares`` by their timestamp and the other
-    side is repeated for each, so a busy user's events don't meet in one task,
-    and an aggregate by user that follows combines them before its shuffle.
+    If the first key has a value with more than a share ``busy`` of all rows, these
+    are split into ``shares`` by their timestamp and its row on the other side is
+    repeated for each. So a busy user's events don't meet in one task, and an
+    aggregate by user that follows combines them before its shuffle.
     """
-    split = rows.withColumn("_share", F.pmod(F.xxhash64("event_timestamp"), F.lit(shares)).cast("int"))
-    repeated = values.withColumn("_share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))))
+    is_busy = F.col(keys[0]).isin(busy_values(rows, keys[0], busy))
+    share = F.when(is_busy, F.pmod(F.xxhash64("event_timestamp"), F.lit(shares)).cast("int")).otherwise(0)
+    split = rows.withColumn("_share", share)
+    repeated = values.withColumn("_share", F.explode(F.when(is_busy, F.sequence(F.lit(0), F.lit(shares - 1))).otherwise(F.array(F.lit(0)))))
     return split.join(repeated, [*keys, "_share"], how).drop("_share")
 
 

@@ -19,7 +19,7 @@ import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from clicktrail.operators import models
+from clicktrail.operators import models, navigation, users
 from clicktrail.operators.preprocess import split_rows
 from clicktrail.plans import jobs
 from clicktrail.plans.ingest import ingest_daily_export, merge_shards
@@ -28,7 +28,7 @@ from clicktrail.sources.shard_store import ShardStore
 from tests.sql_compare import rows_of_spark
 
 
-def _close(approx, exact, rel=0.05, abs_=2):
+def _close(approx, exact, rel=0.03, abs_=2):
     return abs(approx - exact) <= max(abs_, rel * exact)
 
 
@@ -111,6 +111,28 @@ def test_approx_top_search_terms(spark, sf01):
     assert all(c <= floor * 1.05 + 2 for t, c in exact.items() if t not in listed)
 
 
+def test_top_terms_among_many_rare_ones(spark):
+    """The terms are made up for the test: 60 frequent ones and 50,000 that occur once."""
+    frequent = F.concat(F.lit("Term  "), (F.col("id") % 60).cast("string"))
+    often = spark.range(60_000).where("id % 60 >= id % 97 % 60").select(frequent.alias("internal_search_term"))
+    clicks = often.unionByName(spark.range(50_000).select(F.concat(F.lit("rare "), "id").alias("internal_search_term")))
+    exact = {r["internal_search_term"].lower().replace("  ", " "): r["count"] for r in often.groupBy("internal_search_term").count().collect()}
+    n, ranked = clicks.count(), sorted(exact.values(), reverse=True)
+    top = {r["term"]: r["clicks"] for r in navigation.top_search_terms(clicks).collect()}
+    assert all(abs(c - exact.get(t, 1)) <= 0.005 * n for t, c in top.items())
+    assert {t for t, c in exact.items() if c > ranked[49] + 0.01 * n} <= top.keys() and len(top) <= 50
+    assert all(exact.get(t, 1) >= ranked[49] - 0.01 * n for t in top)
+
+
+def test_only_busy_users_are_repeated(spark):
+    events = spark.range(3000).select(F.when(F.col("id") % 3 == 0, "robot").otherwise(F.concat(F.lit("u"), F.col("id") % 900)).alias("user"), F.col("id").alias("event_timestamp"))
+    assert users.busy_values(events, "user", 0.005) == ["robot"]
+    values = events.groupBy("user").agg(F.count("*").alias("n"))
+    joined = users.attach(events, values, ["user"]).collect()
+    assert len(joined) == 3000 and {r["n"] for r in joined if r["user"] == "robot"} == {1000}
+    assert all(r["n"] for r in joined)
+
+
 def test_approx_engagement_quantiles_are_quantiles(spark, sf01):
     feats = jobs.signup_features(spark, sf01)
     keys = ["first_traffic_channel_group", "signed_up"]
