@@ -75,10 +75,22 @@ PLAIN = "a"
 N_FEATURES = 32
 
 
+def fails_check(word: str) -> bool:
+    """Whether a word is a number as long as a card's, too long for most phones, whose check digit is wrong."""
+    digits = word.strip(".,;:!?\"'()").replace("-", "")
+    return 13 <= len(digits) <= 19 and digits.isascii() and digits.isdigit() and not luhn(digits)
+
+
 def shape(word: str) -> str:
-    """Digits as 9 and letters as a or A, with runs of letters as one. Words of letters alone are all ``a``."""
+    """Digits as 9 and letters as a or A, with runs of letters as one. Words of letters alone are all ``a``.
+
+    Digits of a number that fails its check are 0, so the field can tell order and
+    account numbers from those of cards.
+    """
     if word.isalpha() or word.strip(".,;:!?").isalpha():
         return PLAIN
+    if fails_check(word):
+        return re.sub("[0-9]", "0", word)
     return re.sub(r"([^\x00-\x7f]|a|A)+", "a", word.translate(SHAPE_OF))
 
 
@@ -91,6 +103,7 @@ def shape_features(s: str) -> np.ndarray:
         "a" in s, "@" in s, s.find(".", s.find("@") + 1) > 0 and "@" in s, s.startswith("+"), s.startswith("("), ")" in s, "-" in core, "=" in s,
         core.count(".") == 1, core.count(".") == 2, core.count(".") == 3, core.count(".") > 3, core.isdigit(), core.replace("-", "").isdigit() and "-" in core,
         core.replace(".", "").isdigit() and "." in core, "/" in s, "_" in s, "\"" in s or "'" in s, len(s) > 30, digits > 0 and "a" in s and "@" not in s,
+        "0" in s,
     ]
     return np.array([1.0, *flags] + [0.0] * (N_FEATURES - 1 - len(flags)))
 
@@ -242,15 +255,18 @@ def tagged_spans(line: str, tags: np.ndarray, at: int) -> Iterator[Span]:
 
 def plausible(kind: int, text: str) -> bool:
     """Whether a span of the field has what its kind can't do without."""
-    digits, letters = sum(c.isdigit() for c in text), any(c.isalpha() for c in text)
-    return ("@" in text, not letters and text.count(".") == 3, not letters and 12 <= digits <= 19, not letters and 7 <= digits <= 15)[kind]
+    digits, letters = "".join(c for c in text if c in "0123456789"), any(c.isalpha() for c in text)
+    if kind == 2:
+        return not letters and 12 <= len(digits) <= 19 and luhn(digits)
+    return ("@" in text, not letters and text.count(".") == 3, None, not letters and 7 <= len(digits) <= 15 and not fails_check(text))[kind]
 
 
 def labelled_runs(text: str, beside: int = 3, longest: int = 50) -> Iterator[tuple[str, str]]:
     """Shapes and tags, each joined by spaces, of the words around those that aren't plain.
 
     A run is left out if it has a word of five digits or more that no pattern accepts.
-    That may be personal data in another form, which the field is there to find.
+    That may be personal data in another form, which the field is there to find. Long
+    numbers that fail their check digit are not, and stay as examples of other text.
     """
     spans, at = fixed_spans(text), 0
     for line in text.split("\n"):
