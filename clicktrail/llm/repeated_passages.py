@@ -10,6 +10,10 @@ Each shard indexes its distinct segments: the words before each sorted suffix, i
 wavelet matrix. Segments are then searched backwards, word by word. The interval
 of suffixes that begin with the last ``width`` words read says how often they
 occur, and is widened to one word less before the next step.
+
+An anchor in very many segments, such as that of a common notice, has several
+shards. Each then also names its distinct windows, by hash, so that those found
+once in each of two shards are known as repeated too.
 """
 
 from __future__ import annotations
@@ -28,6 +32,8 @@ from clicktrail.llm.tables import small_batches, written
 ANCHOR = 8
 #: Words of text after which a task indexes what it has, at the next change of anchor.
 INDEX_WORDS = 1_500_000
+#: Segments with one anchor that go to one shard, about.
+SHARD_SEGMENTS = 5000
 
 
 class WaveletMatrix:
@@ -112,18 +118,28 @@ def segments(words: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray, np
     if len(words) < width:
         return (np.zeros(0, np.int64),) * 3
     hashes = np.fromiter(map(xxh64_intdigest, words), np.uint64, len(words))
-    runs = np.zeros(len(words) - size + 1, np.uint64)
-    for i in range(size):
-        runs = (runs ^ runs >> np.uint64(29)) * np.uint64(0x9E3779B97F4A7C15) + hashes[i : len(words) - size + 1 + i]
-    runs ^= runs >> np.uint64(32)
+    runs = mixed(hashes, size)
     span = width - size + 1
     anchor = np.lib.stride_tricks.sliding_window_view(runs, span).argmin(axis=1) + np.arange(len(words) - width + 1)
     first = np.flatnonzero(np.diff(anchor, prepend=-1))
     return runs[anchor[first]].view(np.int64), first, np.append(first[1:], len(anchor)) - 1
 
 
-def repeated_in_shard(texts: list[bytes], width: int) -> list[list[tuple[int, int]]]:
-    """For each segment of a shard the stretches of words that repeated windows cover."""
+def mixed(hashes: np.ndarray, size: int) -> np.ndarray:
+    """A hash of each run of ``size`` hashes."""
+    n = len(hashes) - size + 1
+    runs = np.zeros(n, np.uint64)
+    for i in range(size):
+        runs = (runs ^ runs >> np.uint64(29)) * np.uint64(0x9E3779B97F4A7C15) + hashes[i : n + i]
+    return runs ^ runs >> np.uint64(32)
+
+
+def repeated_in_shard(texts: list[bytes], width: int, shared: list[bool]) -> tuple[list[list[tuple[int, int]]], tuple[np.ndarray, ...]]:
+    """For each segment of a shard the stretches of words that repeated windows cover.
+
+    Then, for segments marked in ``shared``, each distinct window: a segment that has
+    it, its first word there, its hash, and 1 if it occurs once in this shard or else 2.
+    """
     number: dict[bytes, int] = {}
     which = [number.setdefault(t, len(number)) for t in texts]
     split = [t.split() for t in number]
@@ -132,12 +148,38 @@ def repeated_in_shard(texts: list[bytes], width: int) -> list[list[tuple[int, in
     words = np.array([n for w in split for n in (*(vocabulary.setdefault(x, len(vocabulary) + 1) for x in w), 0)])
     starts = np.cumsum(lengths + 1) - lengths - 1
     index = WindowIndex(words, np.repeat(np.bincount(which), lengths + 1), width)
-    again = index.occurrences(words, starts, lengths) > 1
+    times = index.occurrences(words, starts, lengths)
+    again = times > 1
     edges = np.flatnonzero(np.diff(again, prepend=False, append=False)).reshape(-1, 2)
     found: list[list[tuple[int, int]]] = [[] for _ in split]
     for segment, a, b in zip((np.searchsorted(starts, edges[:, 0], side="right") - 1).tolist(), *edges.T.tolist()):
         found[segment].append((a - int(starts[segment]), b - int(starts[segment]) - 1 + width))
-    return [found[i] for i in which]
+    owner = np.zeros(len(number), np.int64)
+    owner[which[::-1]] = np.arange(len(which))[::-1]  # the first segment with each text
+    of = np.repeat(np.arange(len(lengths)), lengths + 1)
+    at = np.flatnonzero((times > 0) & np.array(shared)[owner][of])
+    if len(at):
+        hashes = np.array([0, *map(xxh64_intdigest, vocabulary)], np.uint64)
+        keys, first = np.unique(mixed(hashes[words], width)[at], return_index=True)
+        at = at[first]
+    else:
+        keys = np.zeros(0, np.uint64)
+    return [found[i] for i in which], (owner[of[at]], at - starts[of[at]], keys.view(np.int64), np.minimum(times[at], 2))
+
+
+def repeated_anchors(of_row: DataFrame, common: int = 1000) -> DataFrame:
+    """``row`` and those of its ``anchors`` that occur more than once in all rows, each with its number of shards.
+
+    Anchors with more than one in ``common`` of all repeated occurrences are joined by
+    broadcast, so that no task gets all rows of one; there are fewer than ``common``.
+    """
+    each = of_row.select("row", F.explode("anchors").alias("anchor"))
+    again = written(each.groupBy("anchor").count().where("count > 1"))
+    total = again.agg(F.sum("count")).first()[0] or 0
+    often = F.col("anchor").isin([r["anchor"] for r in again.where(F.col("count") * common > total).select("anchor").collect()])
+    found = each.where(~often).join(again.where(~often), "anchor").unionByName(each.where(often).join(F.broadcast(again.where(often)), "anchor"))
+    shards = F.ceil(F.col("count") / SHARD_SEGMENTS).cast("int").alias("shards")
+    return found.groupBy("row").agg(F.collect_set(F.struct("anchor", shards)).alias("anchors"))
 
 
 def remove_repeated_passages(docs: DataFrame, width: int = 35, id_col: str = "doc_id", text_col: str = "text", with_text: bool = False) -> DataFrame:
@@ -159,35 +201,45 @@ def remove_repeated_passages(docs: DataFrame, width: int = 35, id_col: str = "do
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            out: tuple[list, ...] = ([], [], [], [])
+            out: tuple[list, ...] = ([], [], [], [], [])
             for row, text, wanted in zip(batch.column("row").to_pylist(), _bytes(batch, "text"), batch.column("anchors").to_pylist()):
                 words = text.split()
-                wanted = set(wanted)
+                shards = {w["anchor"]: w["shards"] for w in wanted}
                 for anchor, a, b in zip(*(x.tolist() for x in segments(words, width))):
-                    if anchor in wanted:
-                        for column, value in zip(out, (anchor, row, a, b" ".join(words[a : b + width]))):
+                    if n := shards.get(anchor):
+                        shard = 0 if n == 1 else 1 + (row + a) % n  # 0: all that the anchor has
+                        for column, value in zip(out, (anchor, shard, row, a, b" ".join(words[a : b + width]))):
                             column.append(value)
-            kinds = (pa.int64(), pa.int64(), pa.int32(), pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(out, kinds)], ["anchor", "row", "first", "words"])
+            kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(out, kinds)], ["anchor", "shard", "row", "first", "words"])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def found() -> pa.RecordBatch:
-            stretches = [(row, first + a, first + b) for (row, first), part in zip(places, repeated_in_shard(texts, width)) for a, b in part]
-            columns = zip(*stretches) if stretches else ([], [], [])
-            return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, (pa.int64(), pa.int32(), pa.int32()))], ["row", "first", "end"])
+        def found() -> Iterator[pa.RecordBatch]:
+            parts, windows = repeated_in_shard(texts, width, [shard > 0 for _, shard, _, _ in places])
+            stretches = [(row, first + a, first + b) for (_, _, row, first), part in zip(places, parts) for a, b in part]
+            yield batch_of(*(zip(*stretches) if stretches else ([], [], [])))
+            segment, at, keys, times = windows
+            for i in range(0, len(segment), 100_000):
+                part = slice(i, i + 100_000)
+                anchor, _, row, first = np.array([places[s] for s in segment[part]]).T
+                yield batch_of(row, first + at[part], first + at[part] + width, anchor, keys[part], times[part])
+
+        def batch_of(row, first, end, anchor=None, window=None, times=None) -> pa.RecordBatch:
+            columns = {"row": (row, pa.int64()), "first": (first, pa.int32()), "end": (end, pa.int32()), "anchor": (anchor, pa.int64()), "window": (window, pa.int64()), "times": (times, pa.int64())}
+            return pa.RecordBatch.from_pydict({n: pa.nulls(len(row), k) if c is None else pa.array(c).cast(k) for n, (c, k) in columns.items()})
 
         texts, places, held, last = [], [], 0, None
         for batch in small_batches(batches, 2000):
-            for anchor, row, first, words in zip(*(c.to_pylist() for c in batch.columns)):
-                if held > 6 * INDEX_WORDS and anchor != last:
-                    yield found()
+            for anchor, shard, row, first, words in zip(*(c.to_pylist() for c in batch.columns)):
+                if held > 6 * INDEX_WORDS and (anchor, shard) != last:
+                    yield from found()
                     texts, places, held = [], [], 0
-                last = anchor
+                last = anchor, shard
                 texts.append(words)
-                places.append((row, first))
+                places.append((anchor, shard, row, first))
                 held += len(words)
         if texts:
-            yield found()
+            yield from found()
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
@@ -208,12 +260,16 @@ def remove_repeated_passages(docs: DataFrame, width: int = 35, id_col: str = "do
             yield pa.RecordBatch.from_arrays(columns, names)
 
     of_row = written(rows.mapInArrow(anchors, "row long, anchors array<long>"))
-    each = of_row.select("row", F.explode("anchors").alias("anchor"))
-    again = each.groupBy("anchor").count().where("count > 1").select("anchor")
-    wanted = each.join(again, "anchor").groupBy("row").agg(F.collect_set("anchor").alias("anchors"))
-    parts = rows.join(wanted, "row").mapInArrow(cut, "anchor long, row long, first int, words binary")
-    found = parts.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(search, "row long, first int, end int")
-    stretches = found.groupBy("row").agg(F.collect_list(F.struct("first", "end")).alias("stretches"))
+    wanted = repeated_anchors(of_row)
+    parts = rows.join(wanted, "row").select("row", "text", "anchors").mapInArrow(cut, "anchor long, shard int, row long, first int, words binary")
+    by_shard = parts.repartition("anchor", "shard").sortWithinPartitions("anchor", "shard")
+    found = written(by_shard.mapInArrow(search, "row long, first int, end int, anchor long, window long, times long"))
+    here = found.where("window is null").select("row", "first", "end")
+    # A window is named once by each shard that has it, so none has many rows.
+    alone = F.when(F.col("times") == 1, F.struct("row", "first", "end"))
+    windows = found.where("window is not null").groupBy("anchor", "window").agg(F.sum("times").alias("times"), F.collect_list(alone).alias("places"))
+    elsewhere = windows.where("times > 1").select(F.inline("places"))
+    stretches = here.unionByName(elsewhere).groupBy("row").agg(F.collect_list(F.struct("first", "end")).alias("stretches"))
     kind = rows.schema["doc_id"].dataType.simpleString()
     kept = ", kept string" if with_text else ""
     return rows.join(stretches, "row", "left").mapInArrow(remove, f"doc_id {kind}, n_words long, n_removed long, kept_sha256 string{kept}")

@@ -98,8 +98,7 @@ def test_components_of_a_chain_and_a_star(spark):
     assert got == {**{i: 0 for i in range(21)}, **{i: 100 for i in range(100, 120)}, 299: 299, 300: 299}
 
 
-@pytest.mark.parametrize("width", [35, 5])
-def test_repeated_passages(docs, texts, width):
+def check_passages(docs, texts, width):
     words = [(t or "").encode().split() for t in texts]
     times = Counter(tuple(w[i : i + width]) for w in words for i in range(len(w) - width + 1))
     got = {r[0]: tuple(r[1:]) for r in repeated_passages.remove_repeated_passages(docs, width, with_text=True).collect()}
@@ -112,6 +111,27 @@ def test_repeated_passages(docs, texts, width):
     assert removed > 300
 
 
+@pytest.mark.parametrize("width", [35, 5])
+def test_repeated_passages(docs, texts, width):
+    check_passages(docs, texts, width)
+
+
+@pytest.mark.parametrize("segments", [1, 7])
+def test_anchors_over_several_shards_lose_no_passage(make_docs, monkeypatch, segments):
+    """A made-up notice of 45 words stands in a third of the texts, at times cut short or with a word changed."""
+    rng = np.random.default_rng(2)
+    word = lambda n: [f"w{i}" for i in rng.integers(0, 500, n)]
+    notice, texts = word(45), []
+    for i in range(150):
+        part = notice[rng.integers(0, 4) : 45 - rng.integers(0, 4)] if i % 3 == 0 else []
+        if i % 15 == 0:
+            part[rng.integers(0, len(part))] = "changed"
+        texts.append(" ".join(word(rng.integers(0, 60)) + part + word(rng.integers(0, 60))))
+    monkeypatch.setattr(repeated_passages, "SHARD_SEGMENTS", segments)
+    monkeypatch.setattr(repeated_passages, "INDEX_WORDS", 20)
+    check_passages(make_docs(texts), texts, 35)
+
+
 def test_index_built_in_parts_finds_the_same(docs, monkeypatch):
     want = sorted(repeated_passages.remove_repeated_passages(docs).collect())
     monkeypatch.setattr(repeated_passages, "INDEX_WORDS", 20)
