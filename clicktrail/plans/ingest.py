@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from clicktrail.config import DEFAULT_SITE, SiteConfig
 from clicktrail.functions.params import event_param
 from clicktrail.functions.times import as_date, event_ts
+from clicktrail.operators.traffic import unite_sketches, user_sketches
 from clicktrail.operators.users import USER, event_order_key, with_user
 from clicktrail.session import work_path
 from clicktrail.sources.ga_export import EVENT_COLUMNS, EVENT_SCHEMA, read_events, scan_date_range
@@ -52,18 +53,11 @@ def ingest_daily_export(spark: SparkSession, source: str, store: str, start=None
     return scan_date_range(tables.read("events", good.schema), start, end)
 
 
-# ---------------------------------------------------------------- first seen
+# ---------------------------------------------------------------- histories of a source
 
 
-def _users_of_shards(ev: DataFrame) -> DataFrame:
-    return with_user(ev).select("shard_date", USER).distinct().withColumn("first_shard", F.col("shard_date"))
-
-
-FIRST_SEEN = History("first_seen", _users_of_shards, lambda rows: rows.groupBy(USER).agg(F.min("first_shard").alias("first_shard")))
-
-
-def first_seen_users(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
-    """(user_pseudo_id, first_shard) of everyone in the export at ``source``.
+def history_of(spark: SparkSession, source: str, history: History, store: str | None = None) -> DataFrame:
+    """A history of all shards in the export at ``source``, as that is now.
 
     The table is kept in ``store``, by default one for this source in the session's
     shared folder. Only shards that are new or changed since are read. An export
@@ -72,14 +66,26 @@ def first_seen_users(spark: SparkSession, source: str, store: str | None = None)
     versions = {d: v for d, v in shard_versions(spark, source).items() if d != NO_DAY}
     ev = read_events(spark, source)
     if "" in versions:
-        return stored_once(spark, FIRST_SEEN.table, source, "all shards", lambda: FIRST_SEEN.combine(FIRST_SEEN.summarise(ev)))
-    tables = ShardStore(spark, store or work_path(spark, "first_seen_by_day", sha256(source.encode()).hexdigest()[:32], fresh=False))
-    known = tables.days(FIRST_SEEN.table)
+        return stored_once(spark, history.table, source, "all shards", lambda: history.combine(history.summarise(ev).drop("shard_date")))
+    tables = ShardStore(spark, store or work_path(spark, f"{history.table}_by_day", sha256(source.encode()).hexdigest()[:32], fresh=False))
+    known = tables.days(history.table)
     changed = {as_date(d) for d in versions.keys() | known.keys() if versions.get(d) != known.get(d)}
     if changed:
-        tables.replace({FIRST_SEEN.table: FIRST_SEEN.summarise(ev.where(F.col("shard_date").isin(*changed)))}, changed.__contains__, versions)
-        tables.close_shards(FIRST_SEEN, EVENT_SCHEMA)
-    return tables.history(FIRST_SEEN, EVENT_SCHEMA)
+        tables.replace({history.table: history.summarise(ev.where(F.col("shard_date").isin(*changed)))}, changed.__contains__, versions)
+        tables.close_shards(history, EVENT_SCHEMA)
+    return tables.history(history, EVENT_SCHEMA)
+
+
+def _users_of_shards(ev: DataFrame) -> DataFrame:
+    return with_user(ev).select("shard_date", USER).distinct().withColumn("first_shard", F.col("shard_date"))
+
+
+FIRST_SEEN = History("first_seen", _users_of_shards, lambda rows: rows.groupBy(USER).agg(F.min("first_shard").alias("first_shard")))
+
+
+def first_seen_users(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
+    """(user_pseudo_id, first_shard) of everyone in the export at ``source``, kept as ``history_of`` says."""
+    return history_of(spark, source, FIRST_SEEN, store)
 
 
 def users_seen_before(spark: SparkSession, source: str, start, store: str | None = None) -> DataFrame:
@@ -87,6 +93,10 @@ def users_seen_before(spark: SparkSession, source: str, start, store: str | None
     return first_seen_users(spark, source, store).where(F.col("first_shard") < F.lit(as_date(start))).select(USER)
 
 
+#: One sketch of the users of each UTC day. A late row adds to its own day, whatever its shard.
+DAILY_USERS = History("daily_users", lambda ev: user_sketches(ev, "shard_date"), unite_sketches)
+
+
 # ---------------------------------------------------------------- user profiles
 
 

@@ -30,7 +30,7 @@ from clicktrail.operators import (
     users,
 )
 from clicktrail.plans.charts import export_chart
-from clicktrail.plans.ingest import ingest_daily_export, merge_shards, users_seen_before
+from clicktrail.plans.ingest import DAILY_USERS, history_of, ingest_daily_export, merge_shards, users_seen_before
 from clicktrail.plans.scoring import score_new_users, train_and_store
 from clicktrail.session import work_path
 from clicktrail.sources import files
@@ -175,6 +175,16 @@ def approx_daily_active_users(spark, data_dir, lg_config_k: int = 16):
     return traffic.approx_daily_active_users(events(spark, data_dir), lg_config_k)
 
 
+def rolling_active_users(spark, data_dir):
+    """Estimated users of the last 1, 7 and 28 days for every day, from stored daily summaries."""
+    return traffic.rolling_active_users(history_of(spark, table_path(data_dir, "ga_events"), DAILY_USERS))
+
+
+def page_performance(spark, data_dir):
+    """Views, entrances, exits, bounces and engaged time of each page."""
+    return traffic.page_performance(events(spark, data_dir))
+
+
 def daily_page_category_views(spark, data_dir, site=DEFAULT_SITE):
     """Page views and viewers per shard and page category."""
     return traffic.daily_page_category_views(events(spark, data_dir), site)
