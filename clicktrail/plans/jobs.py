@@ -146,6 +146,11 @@ def search_term_counts(spark, data_dir, site=DEFAULT_SITE):
     return navigation.search_term_counts(search_result_clicks(spark, data_dir, site=site))
 
 
+def search_outcomes(spark, data_dir):
+    """Searches for each term that led to a click, were reworded or given up."""
+    return navigation.search_outcomes(events(spark, data_dir))
+
+
 def approx_top_search_terms(spark, data_dir, k: int = 50, site=DEFAULT_SITE):
     """The most clicked normalised search terms, ranked."""
     return navigation.top_search_terms(search_result_clicks(spark, data_dir, site=site), k)
