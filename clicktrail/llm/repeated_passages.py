@@ -217,16 +217,17 @@ def remove_repeated_passages(docs: DataFrame, width: int = 35, id_col: str = "do
         def found() -> Iterator[pa.RecordBatch]:
             parts, windows = repeated_in_shard(texts, width, [shard > 0 for _, shard, _, _ in places])
             stretches = [(row, first + a, first + b) for (_, _, row, first), part in zip(places, parts) for a, b in part]
-            yield batch_of(*(zip(*stretches) if stretches else ([], [], [])))
+            row, first, end = zip(*stretches) if stretches else ([], [], [])
+            yield batch_of(row, first, end, row, first, [3] * len(row))
             segment, at, keys, times = windows
             for i in range(0, len(segment), 100_000):
                 part = slice(i, i + 100_000)
                 anchor, _, row, first = np.array([places[s] for s in segment[part]]).T
                 yield batch_of(row, first + at[part], first + at[part] + width, anchor, keys[part], times[part])
 
-        def batch_of(row, first, end, anchor=None, window=None, times=None) -> pa.RecordBatch:
-            columns = {"row": (row, pa.int64()), "first": (first, pa.int32()), "end": (end, pa.int32()), "anchor": (anchor, pa.int64()), "window": (window, pa.int64()), "times": (times, pa.int64())}
-            return pa.RecordBatch.from_pydict({n: pa.nulls(len(row), k) if c is None else pa.array(c).cast(k) for n, (c, k) in columns.items()})
+        def batch_of(*columns) -> pa.RecordBatch:
+            kinds = {"row": pa.int64(), "first": pa.int32(), "end": pa.int32(), "anchor": pa.int64(), "window": pa.int64(), "times": pa.int64()}
+            return pa.RecordBatch.from_arrays([pa.array(c).cast(k) for c, k in zip(columns, kinds.values())], list(kinds))
 
         texts, places, held, last = [], [], 0, None
         for batch in small_batches(batches, 2000):
@@ -261,15 +262,15 @@ def remove_repeated_passages(docs: DataFrame, width: int = 35, id_col: str = "do
 
     of_row = written(rows.mapInArrow(anchors, "row long, anchors array<long>"))
     wanted = repeated_anchors(of_row)
-    parts = rows.join(wanted, "row").select("row", "text", "anchors").mapInArrow(cut, "anchor long, shard int, row long, first int, words binary")
+    parts = rows.join(wanted, "row").mapInArrow(cut, "anchor long, shard int, row long, first int, words binary")
     by_shard = parts.repartition("anchor", "shard").sortWithinPartitions("anchor", "shard")
-    found = written(by_shard.mapInArrow(search, "row long, first int, end int, anchor long, window long, times long"))
-    here = found.where("window is null").select("row", "first", "end")
-    # A window is named once by each shard that has it, so none has many rows.
-    alone = F.when(F.col("times") == 1, F.struct("row", "first", "end"))
-    windows = found.where("window is not null").groupBy("anchor", "window").agg(F.sum("times").alias("times"), F.collect_list(alone).alias("places"))
-    elsewhere = windows.where("times > 1").select(F.inline("places"))
-    stretches = here.unionByName(elsewhere).groupBy("row").agg(F.collect_list(F.struct("first", "end")).alias("stretches"))
+    found = by_shard.mapInArrow(search, "row long, first int, end int, anchor long, window long, times long")
+    # A window is named once by each shard that has it, so none has many rows. Stretches
+    # known to be repeated pass by with three times. All in one plan, which shuffles texts once.
+    place = F.when(F.col("times") != 2, F.struct("row", "first", "end"))
+    windows = found.groupBy("anchor", "window").agg(F.sum("times").alias("times"), F.collect_list(place).alias("places"))
+    repeated = windows.where("times > 1").select(F.inline("places"))
+    stretches = repeated.groupBy("row").agg(F.collect_list(F.struct("first", "end")).alias("stretches"))
     kind = rows.schema["doc_id"].dataType.simpleString()
     kept = ", kept string" if with_text else ""
     return rows.join(stretches, "row", "left").mapInArrow(remove, f"doc_id {kind}, n_words long, n_removed long, kept_sha256 string{kept}")
