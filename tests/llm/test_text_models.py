@@ -81,6 +81,15 @@ def test_a_rare_kind_of_bad_document_is_rejected(spark, make_docs):
     assert np.mean([r.kept for r in got if r.doc_id % 100]) >= 0.99
 
 
+def test_every_labelled_document_counts(spark):
+    """Statistics made up for the test: one row in 20,000 is far from the others, and its tree must know of it."""
+    rows = spark.range(20_000).selectExpr("id doc_id", "1 label", "100L n_words", "if(id = 12345, 9000L, 500L) word_chars", *(f"0L {c}" for c in rule_outliers.STATISTICS[2:]))
+    forest = rule_outliers.IsolationForest.fit(rows, trees=50)
+    assert np.count_nonzero(forest.split[:, 0]) == 1 and forest.usual == 400
+    few = rule_outliers.IsolationForest.fit(rows.where("doc_id between 12300 and 12399"), trees=50)
+    assert np.count_nonzero(few.split[:, 0]) == 50 and few.usual == 100
+
+
 def test_odd_rows_are_judged(docs, no_docs, labelled, texts):
     labels = labelled[1]
     judged = {r.doc_id: r for r in rule_outliers.judge_by_rules(docs, labels.limit(0)).collect()}
