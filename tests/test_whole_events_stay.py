@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import pytest
 
+from clicktrail.operators import users
 from clicktrail.sources.files import overwrite_shards
-from tests.event_rows import event, events_df, micros
+from tests.event_rows import SITE, event, events_df, micros
 
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
@@ -30,3 +31,28 @@ def test_a_table_by_day_is_written_without_sorting(spark, visits, open_files, tm
     overwrite_shards(visits, str(tmp_path / "table"))
     assert open_files and min(open_files) > 31 and spark.conf.get(OPEN_FILES) == before
     assert spark.read.parquet(str(tmp_path / "table")).groupBy("shard_date").count().count() == 3
+
+
+@pytest.fixture
+def few_broadcasts(spark):
+    """As if there were too many sign-ups for Spark to send them to every task by itself."""
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def events_stay(found) -> bool:
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    return "_share" not in plan and "strategy=broadcast" in plan
+
+
+def test_events_before_a_signup_are_found_without_a_shuffle(visits, few_broadcasts):
+    assert events_stay(users.pre_signup_events(visits, SITE))
+
+
+@pytest.mark.parametrize("most", [1, 3, 100])
+def test_looked_up_values_are_those_of_a_join(visits, most):
+    values = users.first_signup_micros(visits, SITE)
+    found = users.look_up(visits, values, most=most).select("event_timestamp", "first_signup_micros")
+    assert sorted(map(str, found.collect())) == sorted(map(str, visits.join(values, users.USER, "left").select(*found.columns).collect()))
