@@ -56,3 +56,8 @@ def test_looked_up_values_are_those_of_a_join(visits, most):
     values = users.first_signup_micros(visits, SITE)
     found = users.look_up(visits, values, most=most).select("event_timestamp", "first_signup_micros")
     assert sorted(map(str, found.collect())) == sorted(map(str, visits.join(values, users.USER, "left").select(*found.columns).collect()))
+
+
+def test_section_views_before_a_signup_are_counted_without_moving_events(visits, few_broadcasts):
+    found = users.section_page_views(users.before_conversion(visits, SITE))
+    assert events_stay(found) and found.count() == 20
