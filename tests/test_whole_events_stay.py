@@ -61,3 +61,8 @@ def test_looked_up_values_are_those_of_a_join(visits, most):
 def test_section_views_before_a_signup_are_counted_without_moving_events(visits, few_broadcasts):
     found = users.section_page_views(users.before_conversion(visits, SITE))
     assert events_stay(found) and found.count() == 20
+
+
+def test_engagement_before_a_signup_is_summed_without_moving_events(visits, few_broadcasts):
+    found = users.engagement_seconds(users.before_conversion(visits, SITE))
+    assert events_stay(found) and found.count() == 20
