@@ -4,7 +4,8 @@ and reconciliation of the intraday copy against the finished export.
 Whole-row equality is computed by grouping on every column: grouping treats
 NULL as equal to NULL and compares arrays entry by entry, in order. Partial
 aggregation collapses copies map-side, so even a very large group of copies
-reaches the shuffle as one row per input partition.
+reaches the shuffle as one row per input partition. Rows whose hash occurs once
+have no copy and are left out of that grouping.
 """
 
 from __future__ import annotations
@@ -19,10 +20,29 @@ from clicktrail.operators.users import USER
 from clicktrail.sources.ga_export import EVENT_COLUMNS
 
 
-def exact_resend_removal(ev: DataFrame) -> DataFrame:
-    """One row per distinct input row, with the number of copies it had."""
+#: Size of the bitmap of repeated hashes that every task gets: 8 MB.
+BITS = 2**26
+
+
+def exact_resend_removal(ev: DataFrame, bits: int = BITS) -> DataFrame:
+    """One row per distinct input row, with the number of copies it had.
+
+    First only a hash of each row is shuffled. Then whole rows are, if a bitmap of
+    ``bits`` bits has their hash among the repeated ones. Rows that share a hash or a
+    bit by chance are told apart by that grouping.
+    """
     cols = [c for c in EVENT_COLUMNS if c in ev.columns]
-    return ev.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).select(*cols, "copies")
+    row_hash = F.xxhash64(*cols)
+    repeated = ev.groupBy(row_hash.alias("_hash")).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    bit = lambda h: h.bitwiseAND(F.lit(bits - 1))
+    words = repeated.select(bit(F.col("_hash")).alias("_bit")).groupBy(F.shiftright("_bit", 6).alias("_word")).agg(
+        F.expr("bit_or(shiftleft(1L, cast(_bit & 63 as int)))").alias("_repeated")
+    )
+    rows = ev.select(*cols, bit(row_hash).alias("_bit"))
+    marked = rows.join(F.broadcast(words), F.shiftright("_bit", 6) == F.col("_word"), "left")
+    perhaps = F.expr("coalesce(shiftright(_repeated, cast(_bit & 63 as int)) & 1, 0) = 1")
+    once = marked.where(~perhaps).select(*cols, F.lit(1).cast("bigint").alias("copies"))
+    return once.unionByName(marked.where(perhaps).groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")))
 
 
 def _row_flags(site: SiteConfig) -> list:

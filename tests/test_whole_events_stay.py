@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
-from clicktrail.operators import users
+from clicktrail.operators import quality, users
 from clicktrail.sources.files import overwrite_shards
 from tests.event_rows import SITE, event, events_df, micros
 
@@ -66,3 +67,14 @@ def test_section_views_before_a_signup_are_counted_without_moving_events(visits,
 def test_engagement_before_a_signup_is_summed_without_moving_events(visits, few_broadcasts):
     found = users.engagement_seconds(users.before_conversion(visits, SITE))
     assert events_stay(found) and found.count() == 20
+
+
+@pytest.mark.parametrize("bits", [64, quality.BITS])
+def test_events_without_a_copy_stay_where_they_are(visits, bits):
+    again = visits.where(F.col("event_timestamp") % 7 == 0)
+    found = quality.exact_resend_removal(visits.unionByName(again).coalesce(1), bits).collect()
+    copies = {r.event_timestamp for r in again.collect()}
+    assert len(found) == 200 and all(r.copies == 1 + (r.event_timestamp in copies) for r in found)
+    if bits == quality.BITS:
+        single = [r.event_timestamp for r in visits.collect() if r.event_timestamp not in copies]
+        assert [r.event_timestamp for r in found if r.copies == 1] == single
