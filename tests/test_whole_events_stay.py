@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clicktrail.operators import quality, users
 from clicktrail.sources.files import overwrite_shards
-from tests.event_rows import SITE, event, events_df, micros
+from tests.event_rows import SITE, day, event, events_df, micros
 
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
@@ -78,3 +78,10 @@ def test_events_without_a_copy_stay_where_they_are(visits, bits):
     if bits == quality.BITS:
         single = [r.event_timestamp for r in visits.collect() if r.event_timestamp not in copies]
         assert [r.event_timestamp for r in found if r.copies == 1] == single
+
+
+def test_copies_in_the_quality_report_of_a_shard(visits):
+    """Every event of the second day is sent three times."""
+    second = visits.where(F.col("shard_date") == day(2))
+    found = {r.shard_date: (r.rows, r.resent) for r in quality.shard_quality_report(visits.unionByName(second).unionByName(second), SITE).collect()}
+    assert found == {day(1): (67, 0), day(2): (201, 134), day(3): (66, 0)}
