@@ -21,6 +21,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from clicktrail.sources.files import write_shards
+
 SHARD = "shard_date"
 #: How Spark names the folder of rows without a shard date.
 NO_DAY = "__HIVE_DEFAULT_PARTITION__"
@@ -85,7 +87,7 @@ class ShardStore:
         day = lambda text: None if text == NO_DAY else dt.date.fromisoformat(text)
         for name, rows in tables.items():
             folder = f"{self.path}/{name}/load={load}"
-            rows.write.partitionBy(SHARD).parquet(folder)
+            write_shards(rows.write, self.spark, folder, SHARD)
             written = {n.removeprefix(f"{SHARD}="): load for n in self._names(folder) if n.startswith(f"{SHARD}=")}
             found = dict.fromkeys(versions) | written
             kept = {d: entry for d, entry in manifest["shards"].get(name, {}).items() if not covered(day(d))}

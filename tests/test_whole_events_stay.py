@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clicktrail.operators import quality, users
 from clicktrail.sources.files import overwrite_shards
+from clicktrail.sources.shard_store import ShardStore, within
 from tests.event_rows import SITE, day, event, events_df, micros
 
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
@@ -85,3 +86,10 @@ def test_copies_in_the_quality_report_of_a_shard(visits):
     second = visits.where(F.col("shard_date") == day(2))
     found = {r.shard_date: (r.rows, r.resent) for r in quality.shard_quality_report(visits.unionByName(second).unionByName(second), SITE).collect()}
     assert found == {day(1): (67, 0), day(2): (201, 134), day(3): (66, 0)}
+
+
+def test_a_load_is_written_without_sorting(spark, visits, open_files, tmp_path):
+    store = ShardStore(spark, str(tmp_path / "store"))
+    store.replace({"events": visits}, within())
+    assert open_files and min(open_files) > 31
+    assert store.read("events", visits.schema).count() == 200
