@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from clicktrail.config import DEFAULT_SITE, FEATURE_END, FEATURE_START, SiteConfig
 from clicktrail.functions.params import event_param, param_sum
 from clicktrail.functions.urls import channel_group, page_category
-from clicktrail.operators.users import USER, attach, event_order_key, first_signup_micros, known_users, with_user
+from clicktrail.operators.users import USER, event_order_key, first_signup_micros, known_users, look_up, with_user
 from clicktrail.sources.ga_export import scan_date_range, scan_history
 
 FEATURE_COLUMNS = [
@@ -64,7 +64,7 @@ def signup_features(
         event_param("ga_session_id", "int").alias("session"),
         param_sum("engagement_time_msec", "int").alias("engaged_msec"),
     )
-    rows = attach(narrow, firsts, [USER])
+    rows = look_up(narrow, firsts)
     kept = F.col("first_signup_micros").isNull() | (F.col("event_timestamp") <= F.col("first_signup_micros"))
     is_view = F.col("event_name") == "page_view"
     src = F.col("traffic_source.source")

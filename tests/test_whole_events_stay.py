@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from clicktrail.operators import quality, users
+from clicktrail.operators import features, quality, users
 from clicktrail.sources.files import overwrite_shards
 from clicktrail.sources.shard_store import ShardStore, within
 from tests.event_rows import SITE, day, event, events_df, micros
@@ -93,3 +93,8 @@ def test_a_load_is_written_without_sorting(spark, visits, open_files, tmp_path):
     store.replace({"events": visits}, within())
     assert open_files and min(open_files) > 31
     assert store.read("events", visits.schema).count() == 200
+
+
+def test_features_are_made_without_moving_events(visits, few_broadcasts):
+    found = features.signup_features(visits, day(1), day(3), visits.limit(0).select(users.USER), SITE)
+    assert events_stay(found) and found.count() == 20
