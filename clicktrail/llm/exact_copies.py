@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clicktrail.llm.tables import small_batches, written
+from clicktrail.llm.tables import send_small_batches, small_batches, written
 
 #: Bytes of distinct text that a task's tries hold before a subtree goes to disk.
 TRIE_BYTES = 150_000_000
@@ -142,6 +142,7 @@ def _collapsed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     ``copy_group`` numbers a text of a task and ``copy_row`` a row; ``copy_text`` is
     there once for each group. ``copy_of`` has all columns but the text.
     """
+    send_small_batches(docs.sparkSession)
     text = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
     others = F.struct(F.col(id_col).alias("doc_id"), F.sha2(text, 256).alias("sha256"), F.struct(*(c for c in docs.columns if c != text_col)).alias("columns"))
     rows = docs.select(others.alias("copy_of"), text.alias("copy_text"))

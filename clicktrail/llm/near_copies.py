@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from clicktrail.llm.components import connected_components
-from clicktrail.llm.tables import BITS, perhaps_among, small_batches, texts_of, written
+from clicktrail.llm.tables import BITS, perhaps_among, send_small_batches, small_batches, texts_of, written
 
 #: Shingles of the sets that one task compares.
 BLOCK_SHINGLES = 2_000_000
@@ -132,6 +132,7 @@ def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     that links lead to, the document's own included. Texts that are null or have no
     words are linked with nothing. Repeated rows fall into one group.
     """
+    send_small_batches(docs.sparkSession)
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     kind = rows.schema["doc_id"].dataType.simpleString()
 

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicktrail.llm.tables import labelled_sample, small_batches, texts_of
+from clicktrail.llm.tables import labelled_sample, send_small_batches, small_batches, texts_of
 
 PASSAGE_BYTES = 512
 #: Longer texts are encoded so many bytes at a time.
@@ -134,6 +134,7 @@ def train_classifier(docs: DataFrame, labels: DataFrame, sample_rows: int = 6000
 
     None if there is no such document.
     """
+    send_small_batches(docs.sparkSession)
     sample = labelled_sample(docs, labels.where(~held_out(id_col)), "quality", sample_rows, id_col=id_col, text_col=text_col)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import AddedToken, Tokenizer, decoders, models, normalizers
 
-from clicktrail.llm.tables import small_batches, texts_of
+from clicktrail.llm.tables import send_small_batches, small_batches, texts_of
 
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
@@ -174,6 +174,7 @@ def encode_documents(docs: DataFrame, model_path: str, id_col: str = "doc_id", t
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     shared = _model(docs, model_path)
+    send_small_batches(docs.sparkSession)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = codec_of(shared.value)

@@ -12,7 +12,7 @@ import regex
 import tiktoken
 
 from clicktrail.llm import lengths, passage_quality, piece_codec, rule_outliers
-from clicktrail.llm.tables import small_batches
+from clicktrail.llm.tables import BATCH_BYTES, SENT_BYTES, small_batches
 
 
 @pytest.fixture(scope="module")
@@ -61,6 +61,17 @@ def test_batches_are_bounded_by_bytes():
     assert all(b.num_rows == 1 or b.num_rows <= 4 and b.nbytes <= 1000 for b in batches)
 
 
+def test_whole_texts_go_to_python_in_small_batches(spark, make_docs):
+    """10,000 rows at once would be all of these texts."""
+    docs = make_docs(["some words of a text. " * 5000] * 100).coalesce(1)
+    before = spark.conf.getAll.get(BATCH_BYTES)
+    spark.conf.unset(BATCH_BYTES)
+    piece_codec.encode_documents(docs, piece_codec.model_path())
+    sizes = docs.mapInArrow(lambda batches: (pa.RecordBatch.from_pydict({"size": [b.nbytes]}) for b in batches), "size long").collect()
+    assert len(sizes) > 4 and max(r.size for r in sizes) < SENT_BYTES + 150_000
+    spark.conf.set(BATCH_BYTES, before or SENT_BYTES)
+
+
 def test_words_are_remembered_within_bounds():
     with open(piece_codec.model_path(), "rb") as f:
         codec = piece_codec.PieceCodec(f.read(), remembered=20, longest=8)
