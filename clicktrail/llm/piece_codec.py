@@ -1,7 +1,7 @@
 """SentencePiece encoding and decoding with the tokenizers library.
 
 The model file is a protobuf message. Its pieces, scores and settings are read
-here and rebuilt as a fast tokenizer, which encodes a batch on several threads.
+here and rebuilt as a fast tokenizer.
 Unigram and BPE models are supported, with or without byte fallback.
 """
 
@@ -122,7 +122,8 @@ class PieceCodec:
         self.silent = {i for i, p in enumerate(self.model.pieces) if p[2] == CONTROL}
         spelled = lambda p, kind: bytes([int(p[1:-1], 16)]) if kind == BYTE else b"" if kind == CONTROL else p.replace(SPACE, " ").encode()
         self.bytes_of = {i: spelled(p, kind) for i, (p, _, kind) in enumerate(self.model.pieces)}
-        self.words = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+" if self.model.words_stand_alone() else "(?s).+")
+        self.by_word = self.model.words_stand_alone()
+        self.words = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+" if self.by_word else "(?s).+")
         self.known: dict[str, list[int]] = {}
         self.remembered, self.longest = remembered, longest
 
@@ -139,14 +140,25 @@ class PieceCodec:
         split = [self.words.findall(self.normalise(t)) for t in texts]
         if len(self.known) > self.remembered:
             self.known.clear()
-        new = list({w for words in split for w in words}.difference(self.known))
-        self.known.update(zip(new, (e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False))))
+        new = {w for words in split for w in words}.difference(self.known)
+        self.learn(new)
         ids = [list(chain.from_iterable(map(self.known.__getitem__, words))) for words in split]
         for word in new:
             if len(word) > self.longest:
                 del self.known[word]
         return ids
 
+    def learn(self, words: set[str]) -> None:
+        """Remembers the ids of new words.
+
+        Short words go right to the model: what the tokenizer does around it takes longer
+        than their encoding. It needs less memory for a long one.
+        """
+        tokenize = self.tokenizer.model.tokenize
+        long = [w for w in words if len(w) > self.longest or not self.by_word]
+        self.known.update((w, [piece.id for piece in tokenize(w)]) for w in words.difference(long))
+        self.known.update(zip(long, (e.ids for e in self.tokenizer.encode_batch_fast(long, add_special_tokens=False))))
+
     def decode(self, ids: list[list[int]]) -> list[str]:
         """The texts again, without the space that encoding put before them."""
         texts = map(self.joined, ids)

@@ -83,6 +83,24 @@ def test_words_are_remembered_within_bounds():
         assert len(codec.known) <= 20 + 30 and max(map(len, codec.known)) <= 8
 
 
+def test_short_words_are_encoded_without_the_tokenizer_around_the_model():
+    with open(piece_codec.model_path(), "rb") as f:
+        codec = piece_codec.PieceCodec(f.read(), longest=8)
+    whole, sent = codec.tokenizer, []
+
+    class Watched:
+        model = whole.model
+
+        def encode_batch_fast(self, words, **settings):
+            sent.extend(words)
+            return whole.encode_batch_fast(words, **settings)
+
+    codec.tokenizer = Watched()
+    text = "Some short words, 漢字 \U0001f600 and  extraordinarily long ones \n"
+    assert codec.encode([text]) == [whole.encode(codec.normalise(text), add_special_tokens=False).ids]
+    assert [w.strip("▁") for w in sent] == ["extraordinarily"]
+
+
 def test_a_long_text_scores_as_one(monkeypatch):
     rng = np.random.default_rng(0)
     model = passage_quality.AttentionClassifier.fit([rng.random((2, 256))] * 4, np.array([0.0, 1, 1, 0]), epochs=2)
